@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from carbonframe import jobs
@@ -21,10 +23,12 @@ def job_for(name: str):
     return getattr(jobs, "diagnose_episodes" if name == "diagnose" else name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf001, name):
-    result = job_for(name)(spark, sf001)
+def test_matches_reference_sql(spark, data_root, folder, name):
+    location = os.path.join(data_root, folder)
+    result = job_for(name)(spark, location)
     got = result.toPandas()
-    want = duckdb_run(sf001, all_reference_sql()[name])
+    want = duckdb_run(location, all_reference_sql()[name])
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert_same_rows(got, want, list(got.columns))
