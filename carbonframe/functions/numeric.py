@@ -29,6 +29,32 @@ def kwh(col: Column | str) -> Column:
     return F.col(col).cast(KWH) if isinstance(col, str) else col.cast(KWH)
 
 
+def milli(col: Column | str) -> Column:
+    """kWh as whole watt-hours (a long), so sums are exact and run on primitive longs.
+
+    Sums of these stay exact far beyond any portfolio total (9.2e15 kWh) and
+    fail loudly on overflow under ANSI mode.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.rint(c * 1000.0).cast("long")
+
+
+def centi(col: Column | str) -> Column:
+    """Degrees or degree-hours as whole hundredths (a long)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.rint(c * 100.0).cast("long")
+
+
+def from_milli(total: Column) -> Column:
+    """A sum of watt-hours back to exact kWh (decimal with 3 places)."""
+    return total.cast(DecimalType(24, 0)) * F.lit(0.001).cast(DecimalType(4, 3))
+
+
+def from_centi(total: Column) -> Column:
+    """A sum of hundredths back to an exact decimal with 2 places."""
+    return total.cast(DecimalType(24, 0)) * F.lit(0.01).cast(DecimalType(3, 2))
+
+
 def factor(col: Column | str) -> Column:
     return F.col(col).cast(FACTOR) if isinstance(col, str) else col.cast(FACTOR)
 

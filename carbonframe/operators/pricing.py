@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from carbonframe.functions.numeric import FACTOR, KWH, KG, kwh
+from carbonframe.functions.numeric import FACTOR, KG, from_milli, milli
 
 FUELS = ("electricity", "gas")
 # Sums of kWh are narrowed to this type before pricing so that the product
@@ -63,44 +63,39 @@ def factor_versions(emission_factors: DataFrame) -> DataFrame:
     )
 
 
-def _fuel_factor(versions: DataFrame, fuel: str, prefix: str) -> DataFrame:
-    return F.broadcast(
-        versions.where(F.col("fuel") == fuel).select(
-            F.col("grid_region").alias(f"{prefix}_region"),
-            F.col("valid_from").alias(f"{prefix}_from"),
-            F.col("valid_to").alias(f"{prefix}_to"),
-            F.col("factor").alias(f"{prefix}_factor"),
-        )
-    )
-
-
 def attach_factors(df: DataFrame, facilities: DataFrame, emission_factors: DataFrame, day_col: str) -> DataFrame:
     """Left-join each row's registration, grid region and both fuel factors.
 
     Adds ``registered``, ``grid_region``, ``elec_factor`` and ``gas_factor``.
-    The factor table is fixed in size and broadcast; the facility table grows
-    with the portfolio, so its join strategy is left to Spark's size checks and
-    adaptive execution.
+    The factor table is fixed in size and broadcast; both fuels join that one
+    broadcast under two aliases, so Spark builds and ships it once. The
+    facility table grows with the portfolio, so its join strategy is left to
+    Spark's size checks and adaptive execution.
     """
-    versions = factor_versions(emission_factors)
+    versions = F.broadcast(factor_versions(emission_factors))
+    ef, gf = versions.alias("ef"), versions.alias("gf")
     sites = facilities.select(
-        F.col("facility_id").alias("_fid"), F.col("grid_region"), F.lit(True).alias("registered")
+        F.col("facility_id").alias("_fid"), F.col("grid_region").alias("_region"), F.lit(True).alias("_registered")
     )
-    out = df.join(sites, df["facility_id"] == sites["_fid"], "left").drop("_fid")
-    day = F.col(day_col)
-    for fuel, prefix in (("electricity", "ef"), ("gas", "gf")):
-        fac = _fuel_factor(versions, fuel, prefix)
-        out = out.join(
-            fac,
-            (F.col("grid_region") == F.col(f"{prefix}_region"))
-            & (day >= F.col(f"{prefix}_from"))
-            & (day <= F.col(f"{prefix}_to")),
-            "left",
-        ).drop(f"{prefix}_region", f"{prefix}_from", f"{prefix}_to")
-    return (
-        out.withColumn("registered", F.coalesce(F.col("registered"), F.lit(False)))
-        .withColumnRenamed("ef_factor", "elec_factor")
-        .withColumnRenamed("gf_factor", "gas_factor")
+    base = df.alias("base")
+    out = base.join(sites, F.col("base.facility_id") == F.col("_fid"), "left")
+    day = F.col(f"base.{day_col}")
+
+    def on(v: str, fuel: str):
+        return (
+            (F.col("_region") == F.col(f"{v}.grid_region"))
+            & (F.col(f"{v}.fuel") == F.lit(fuel))
+            & (day >= F.col(f"{v}.valid_from"))
+            & (day <= F.col(f"{v}.valid_to"))
+        )
+
+    out = out.join(ef, on("ef", "electricity"), "left").join(gf, on("gf", "gas"), "left")
+    return out.select(
+        *[F.col(f"base.{c}") for c in df.columns],
+        F.coalesce(F.col("_registered"), F.lit(False)).alias("registered"),
+        F.col("_region").alias("grid_region"),
+        F.col("ef.factor").alias("elec_factor"),
+        F.col("gf.factor").alias("gas_factor"),
     )
 
 
@@ -140,14 +135,14 @@ def energy_sums(readings: DataFrame, keys: list) -> DataFrame:
     ``e_both`` and ``g_both`` feed the total, which is NULL for a reading with
     either kWh NULL and is then skipped by the sum.
     """
-    e = kwh("electricity_kwh")
-    g = kwh("gas_kwh")
+    e = milli("electricity_kwh")
+    g = milli("gas_kwh")
     return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(e).alias("e"),
-        F.sum(g).alias("g"),
-        F.sum(F.when(F.col("gas_kwh").isNotNull(), e)).alias("e_both"),
-        F.sum(F.when(F.col("electricity_kwh").isNotNull(), g)).alias("g_both"),
+        from_milli(F.sum(e)).alias("e"),
+        from_milli(F.sum(g)).alias("g"),
+        from_milli(F.sum(F.when(F.col("gas_kwh").isNotNull(), e))).alias("e_both"),
+        from_milli(F.sum(F.when(F.col("electricity_kwh").isNotNull(), g))).alias("g_both"),
     )
 
 
@@ -173,29 +168,26 @@ def price_sums(sums: DataFrame) -> DataFrame:
 def facility_days(readings: DataFrame, facilities: DataFrame, emission_factors: DataFrame) -> DataFrame:
     """Per facility_id (registered or not) and UTC day with readings.
 
-    Columns: facility_id, day, n_rows, n_hours (distinct reading_ts), min_ts,
-    max_ts, e, g (kWh over all rows, NULL when all NULL), registered,
+    Columns: facility_id, day, n_rows, min_ts, max_ts, e, g (kWh over all rows, NULL when all NULL), registered,
     grid_region, priced, s1_kg, s2_kg, tot_kg (NULL when unpriced), pe, pg
     (kWh of priced rows) and n_priced.
     """
-    e = kwh("electricity_kwh")
-    g = kwh("gas_kwh")
+    e = milli("electricity_kwh")
+    g = milli("gas_kwh")
     daily = readings.groupBy("facility_id", F.to_date("reading_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("reading_ts").alias("n_hours"),
         F.min("reading_ts").alias("min_ts"),
         F.max("reading_ts").alias("max_ts"),
-        F.sum(e).alias("e"),
-        F.sum(g).alias("g"),
-        F.sum(F.when(F.col("gas_kwh").isNotNull(), e)).alias("e_both"),
-        F.sum(F.when(F.col("electricity_kwh").isNotNull(), g)).alias("g_both"),
+        from_milli(F.sum(e)).alias("e"),
+        from_milli(F.sum(g)).alias("g"),
+        from_milli(F.sum(F.when(F.col("gas_kwh").isNotNull(), e))).alias("e_both"),
+        from_milli(F.sum(F.when(F.col("electricity_kwh").isNotNull(), g))).alias("g_both"),
     )
     priced = price_sums(attach_factors(daily, facilities, emission_factors, "day"))
     return priced.select(
         "facility_id",
         "day",
         "n_rows",
-        "n_hours",
         "min_ts",
         "max_ts",
         "e",

@@ -48,6 +48,11 @@ def reading_days(readings: DataFrame) -> DataFrame:
     )
 
 
+def latest_from_days(days: DataFrame) -> DataFrame:
+    """first_ts and last_ts per facility from a per-day table (no second fact scan)."""
+    return days.groupBy("facility_id").agg(F.min("min_ts").alias("first_ts"), F.max("max_ts").alias("last_ts"))
+
+
 def window_coverage(
     requests: DataFrame,
     facilities: DataFrame,
@@ -55,6 +60,7 @@ def window_coverage(
     as_of: dt.datetime = DEFAULT_AS_OF,
     start_col: str = "start_date",
     end_col: str = "end_date",
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Classify each request against its facility's reading history.
 
@@ -62,11 +68,12 @@ def window_coverage(
     no_data (no readings at all), pre_history, no_data (none inside), partial,
     ok. Adds covered bounds, rows inside and the density of distinct hours.
     """
-    days = reading_days(readings)
+    if days is None:
+        days = reading_days(readings)
     prefix = day_prefix(days, ["n_rows", "n_hours"], firsts=True)
     req = requests.select("request_id", "facility_id", F.col(start_col).alias("_s"), F.col(end_col).alias("_e"))
     w = window_totals(req, prefix, ["n_rows", "n_hours"], "_s", "_e", firsts=True)
-    seen = latest_reading(readings).select("facility_id", "first_ts", "last_ts")
+    seen = latest_from_days(days)
     known = facilities.select("facility_id").dropDuplicates(["facility_id"]).withColumn("_known", F.lit(True))
     w = w.join(seen, "facility_id", "left").join(known, "facility_id", "left")
     start_ts = F.col("_s").cast("timestamp")
@@ -113,9 +120,9 @@ def stale_feeds(
     )
 
 
-def latest_complete_period(readings: DataFrame) -> DataFrame:
+def latest_complete_period(readings: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each site's newest calendar month and year inside [first_ts, last_ts + 1 hour)."""
-    seen = latest_reading(readings)
+    seen = latest_reading(readings) if days is None else latest_from_days(days)
     after = F.col("last_ts") + F.expr("INTERVAL 1 HOUR")
     month = F.add_months(F.trunc(F.to_date(after), "month"), -1)
     year = F.year(after) - 1
@@ -145,9 +152,10 @@ def emissions_with_fallback(
     invalid_window: none. A partial answer also carries the last full month's
     total. All windows are priced in one pass of prefix sums.
     """
+    hours = reading_days(readings)
     if coverage is None:
-        coverage = window_coverage(requests, facilities, readings, as_of)
-    latest = latest_complete_period(readings).select(
+        coverage = window_coverage(requests, facilities, readings, as_of, days=hours)
+    latest = latest_complete_period(readings, hours).select(
         "facility_id", F.col("complete_month_start").alias("_ms"), F.col("complete_month_end").alias("_me")
     )
     base = (
