@@ -9,7 +9,13 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ["carbonframe.operators", "carbonframe.plans", "carbonframe.functions", "carbonframe.sources"]
+PACKAGES = [
+    "carbonframe.operators",
+    "carbonframe.plans",
+    "carbonframe.functions",
+    "carbonframe.sources",
+    "carbonframe.streaming",
+]
 
 
 def all_reference_sql() -> dict[str, str]:
