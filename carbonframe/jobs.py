@@ -28,7 +28,11 @@ def _t(spark: SparkSession, location: str):
 
 
 def load_and_validate_tables(spark: SparkSession, location: str) -> DataFrame:
-    _t(spark, location)
+    t = _t(spark, location)
+    # Reading each source table applies its declared schema and fails on a
+    # missing required column.
+    for name in ("facilities", "energy_readings", "weather", "emission_factors", "targets"):
+        getattr(t, name)
     return validate_tables(spark, location)
 
 

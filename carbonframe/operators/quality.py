@@ -173,15 +173,13 @@ def emissions_with_fallback(
         F.when(st == "partial", F.col("_ms")).alias("fallback_start"),
         F.when(st == "partial", F.col("_me")).alias("fallback_end"),
     )
-    asks = base.select(
-        "request_id", "facility_id", F.lit("used").alias("_kind"), F.col("used_start").alias("_s"), F.col("used_end").alias("_e")
-    ).unionByName(
+    # Each request asks for its used window and, when partial, its fallback
+    # month. Both kinds are priced in one pass and folded back per request, so
+    # the coverage plan above is evaluated once.
+    keep = [c for c in base.columns]
+    asks = base.select(*keep, F.lit(0).alias("_kind"), F.col("used_start").alias("_s"), F.col("used_end").alias("_e")).unionByName(
         base.where(F.col("fallback_start").isNotNull()).select(
-            "request_id",
-            "facility_id",
-            F.lit("fallback").alias("_kind"),
-            F.col("fallback_start").alias("_s"),
-            F.col("fallback_end").alias("_e"),
+            *keep, F.lit(1).alias("_kind"), F.col("fallback_start").alias("_s"), F.col("fallback_end").alias("_e")
         )
     )
     if days is None:
@@ -193,41 +191,34 @@ def emissions_with_fallback(
     )
     totals = window_totals(asks, day_prefix(d, EMISSION_MEASURES), EMISSION_MEASURES, "_s", "_e")
     has = F.col("_s").isNotNull() & F.col("_e").isNotNull()
-    used = totals.where(F.col("_kind") == "used").select(
+    used = F.col("_kind") == 0
+    folded = totals.groupBy("request_id").agg(
+        *[F.first(c).alias(c) for c in keep if c != "request_id"],
+        F.max(F.when(used & has, tonnes(F.col("s1_kg")))).alias("scope1_tco2e"),
+        F.max(F.when(used & has, tonnes(F.col("s2_kg")))).alias("scope2_tco2e"),
+        F.max(F.when(used & has, tonnes(F.col("tot_kg")))).alias("total_tco2e"),
+        F.max(F.when(~used, tonnes(F.col("tot_kg")))).alias("fallback_total_tco2e"),
+    )
+    return folded.select(
         "request_id",
-        F.when(has, tonnes(F.col("s1_kg"))).alias("scope1_tco2e"),
-        F.when(has, tonnes(F.col("s2_kg"))).alias("scope2_tco2e"),
-        F.when(has, tonnes(F.col("tot_kg"))).alias("total_tco2e"),
-    )
-    fallback = totals.where(F.col("_kind") == "fallback").select(
-        "request_id", tonnes(F.col("tot_kg")).alias("fallback_total_tco2e")
-    )
-    return (
-        base.join(used, "request_id", "left")
-        .join(fallback, "request_id", "left")
-        .select(
-            "request_id",
-            "facility_id",
-            "coverage_status",
-            "used_start",
-            "used_end",
-            "scope1_tco2e",
-            "scope2_tco2e",
-            "total_tco2e",
-            "fallback_start",
-            "fallback_end",
-            "fallback_total_tco2e",
-            F.col("start_date").alias("_req_start"),
-            F.col("end_date").alias("_req_end"),
-        )
+        "facility_id",
+        "coverage_status",
+        "used_start",
+        "used_end",
+        "scope1_tco2e",
+        "scope2_tco2e",
+        "total_tco2e",
+        "fallback_start",
+        "fallback_end",
+        "fallback_total_tco2e",
+        F.col("start_date").alias("_req_start"),
+        F.col("end_date").alias("_req_end"),
     )
 
 
-def emissions_sanity_checks(answers: DataFrame) -> DataFrame:
-    """Per answer: non_negative, adds_up (within 0.002 t), period_matches, covered, all_ok.
+def sanity_columns() -> dict:
+    """The sanity-check columns over an emissions answer row, by name, for inline use."""
 
-    Tonnages carry three decimals, so the sum check runs on exact decimals.
-    """
     def d(c: str):
         return F.col(c).cast("decimal(20,3)")
 
@@ -240,20 +231,22 @@ def emissions_sanity_checks(answers: DataFrame) -> DataFrame:
         (F.col("used_start") == F.col("_req_start")) & (F.col("used_end") == F.col("_req_end")), F.lit(False)
     )
     covered = F.coalesce(F.col("coverage_status") == "ok", F.lit(False))
-    out = answers.select(
-        "request_id",
-        non_negative.alias("non_negative"),
-        adds_up.alias("adds_up"),
-        matches.alias("period_matches"),
-        covered.alias("covered"),
-    )
-    return out.withColumn(
-        "all_ok",
-        F.coalesce(F.col("non_negative"), F.lit(False))
-        & F.coalesce(F.col("adds_up"), F.lit(False))
-        & F.col("period_matches")
-        & F.col("covered"),
-    )
+    all_ok = F.coalesce(non_negative, F.lit(False)) & F.coalesce(adds_up, F.lit(False)) & matches & covered
+    return {
+        "non_negative": non_negative,
+        "adds_up": adds_up,
+        "period_matches": matches,
+        "covered": covered,
+        "all_ok": all_ok,
+    }
+
+
+def emissions_sanity_checks(answers: DataFrame) -> DataFrame:
+    """Per answer: non_negative, adds_up (within 0.002 t), period_matches, covered, all_ok.
+
+    Tonnages carry three decimals, so the sum check runs on exact decimals.
+    """
+    return answers.select("request_id", *[c.alias(n) for n, c in sanity_columns().items()])
 
 
 def source_rank(col: str = "source"):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.calendar import DEFAULT_AS_OF
 from carbonframe.operators.lookup import resolve_facility, resolve_period
-from carbonframe.operators.quality import emissions_sanity_checks, emissions_with_fallback, latest_complete_period
+from carbonframe.operators.quality import emissions_with_fallback, latest_complete_period, sanity_columns
 from carbonframe.sources.tables import Tables
 
 
@@ -45,15 +45,24 @@ def emissions_question_answer(tables: Tables, as_of: dt.datetime = DEFAULT_AS_OF
         F.when(resolved & missing, F.col("_ms")).otherwise(F.col("_ps")).alias("requested_start"),
         F.when(resolved & missing, F.col("_me")).otherwise(F.col("_pe")).alias("requested_end"),
     )
+    # The resolved questions are few and feed two branches; a checkpoint in
+    # the shared folder keeps the lookups from running twice.
+    q = q.checkpoint()
     askable = resolved & (F.col("period_kind") != "unknown")
     asks = q.where(askable).select(
         "request_id", "facility_id", F.col("requested_start").alias("start_date"), F.col("requested_end").alias("end_date")
     )
     answers = emissions_with_fallback(asks, t.facilities, t.energy_readings, t.emission_factors, as_of)
-    checks = emissions_sanity_checks(answers).select("request_id", F.col("all_ok").alias("checks_ok"))
     a = answers.select(
-        "request_id", "coverage_status", "used_start", "used_end", "scope1_tco2e", "scope2_tco2e", "total_tco2e"
-    ).join(checks, "request_id")
+        "request_id",
+        "coverage_status",
+        "used_start",
+        "used_end",
+        "scope1_tco2e",
+        "scope2_tco2e",
+        "total_tco2e",
+        sanity_columns()["all_ok"].alias("checks_ok"),
+    )
     out = q.join(a, "request_id", "left")
     status = (
         F.when(~resolved, F.lit("unknown_facility"))

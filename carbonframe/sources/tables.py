@@ -27,6 +27,38 @@ class Tables:
     extra: dict[str, DataFrame] = field(default_factory=dict)
 
 
+class LazyTables:
+    """Tables under one location, each read (and checked) on first use only.
+
+    A job touching two tables pays for two footer reads, not seven.
+    """
+
+    _names = ("facilities", "energy_readings", "weather", "emission_factors", "targets", "window_requests", "lookup_requests")
+
+    def __init__(self, spark: SparkSession, location: str, strict: bool = True):
+        self._spark = spark
+        self._location = location
+        self._strict = strict
+        self._loaded: dict[str, DataFrame | None] = {}
+
+    def __getattr__(self, name: str):
+        if name.startswith("_") or name not in self._names:
+            raise AttributeError(name)
+        if name not in self._loaded:
+            optional = name in ("window_requests", "lookup_requests")
+            if optional and _file_schema(self._spark, table_path(self._location, name)) is None:
+                self._loaded[name] = None
+            else:
+                self._loaded[name] = read_table(self._spark, self._location, name, self._strict)
+        return self._loaded[name]
+
+    def __setattr__(self, name: str, value):
+        if name.startswith("_"):
+            object.__setattr__(self, name, value)
+        else:
+            self._loaded[name] = value
+
+
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
@@ -83,14 +115,10 @@ def read_table(spark: SparkSession, location: str, name: str, strict: bool = Tru
     )
 
 
-def load_tables(spark: SparkSession, location: str, strict: bool = True) -> Tables:
-    """Scan the source tables under ``location``; request tables when present."""
-    core = {n: read_table(spark, location, n, strict) for n in schemas.SOURCE_TABLES}
-    optional = {}
-    for n in ("window_requests", "lookup_requests"):
-        if _file_schema(spark, table_path(location, n)) is not None:
-            optional[n] = read_table(spark, location, n, strict)
-    return Tables(**core, **optional)
+def load_tables(spark: SparkSession, location: str, strict: bool = True) -> LazyTables:
+    """The source tables under ``location`` (request tables when present), read on first use."""
+    ensure_utc(spark)
+    return LazyTables(spark, location, strict)
 
 
 def validate_tables(spark: SparkSession, location: str) -> DataFrame:
