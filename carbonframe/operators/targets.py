@@ -33,6 +33,17 @@ def latest_reading(readings: DataFrame) -> DataFrame:
     )
 
 
+def trailing_lower_bound(now: DataFrame, days: int) -> dt.datetime | None:
+    """The earliest trailing-window start of any site: min(now) - days (one value).
+
+    As a literal it reaches the Parquet scan, so row groups older than every
+    site's window are skipped; a scalar subquery would only filter after the
+    scan.
+    """
+    row = now.agg(F.min("now_ts").alias("m")).first()
+    return None if row is None or row["m"] is None else row["m"] - dt.timedelta(days=days)
+
+
 def _trailing_readings(readings: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """Each facility's newest reading and its rows after now - days (exclusive).
 
@@ -40,7 +51,9 @@ def _trailing_readings(readings: DataFrame, days: int) -> tuple[DataFrame, DataF
     small and otherwise shuffles, with adaptive skew handling for a hot site.
     """
     now = readings.groupBy("facility_id").agg(F.max("reading_ts").alias("now_ts"))
-    window = readings.join(now, "facility_id").where(
+    bound = trailing_lower_bound(now, days)
+    recent = readings if bound is None else readings.where(F.col("reading_ts") > ts_lit(bound))
+    window = recent.join(now, "facility_id").where(
         F.col("reading_ts") > F.col("now_ts") - F.make_dt_interval(F.lit(days))
     )
     return now, window
@@ -163,12 +176,27 @@ def org_target_progress(
 ) -> DataFrame:
     """The org target against all sites, anchored on the newest reading anywhere.
 
-    The anchor and the totals are scalar subqueries over the feed, so the
-    result is one row per org target row with no join of facts.
+    The anchor is read first (one value) so the trailing filter is pushed to
+    the scan; the totals are scalar subqueries, so the result is one row per
+    org target row with no join of facts.
     """
-    now = readings.agg(F.max("reading_ts").alias("now_ts"))
-    now_ts = now.scalar()
-    window = readings.where(F.col("reading_ts") > now_ts - F.make_dt_interval(F.lit(days)))
+    newest = readings.agg(F.max("reading_ts").alias("now_ts")).first()["now_ts"]
+    if newest is None:
+        return targets.where(F.lit(False)).select(
+            F.lit(None).cast("timestamp").alias("now_ts"),
+            "baseline_year",
+            "baseline_tco2e",
+            "target_year",
+            "target_reduction_pct",
+            F.lit(None).cast("double").alias("current_12mo_tco2e"),
+            F.lit(None).cast("double").alias("pct_reduction_so_far"),
+            F.lit(None).cast("double").alias("required_reduction_by_now_pct"),
+            F.lit(None).cast("boolean").alias("on_track"),
+            F.lit(None).cast("bigint").alias("n_sites"),
+        )
+    # The anchor is one value; as a literal the window filter reaches the scan.
+    now_ts = ts_lit(newest)
+    window = readings.where(F.col("reading_ts") > ts_lit(newest - dt.timedelta(days=days)))
     per_site = priced_sums(window, facilities, emission_factors, []).groupBy("facility_id").agg(
         F.sum("tot_kg").alias("kg"), F.sum("n_priced").alias("n")
     )
