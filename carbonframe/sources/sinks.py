@@ -104,6 +104,22 @@ def append_new_readings(
     return batch
 
 
+def _append_from(
+    store: str, incoming: DataFrame, cursor: dt.datetime | None, as_of: dt.datetime, ts_col: str
+) -> dt.datetime | None:
+    """Append rows after a known cursor; return the new cursor.
+
+    The new cursor is the newest appended timestamp, found with the same
+    pushed-down filter as the append, so the store itself is not re-read.
+    """
+    batch = rows_after_cursor(incoming, cursor, as_of, ts_col)
+    newest = batch.agg(F.max(ts_col).alias("m")).first()["m"]
+    if newest is None:
+        return cursor
+    batch.write.mode("append").parquet(store)
+    return newest
+
+
 def feed_append(
     readings_store: str,
     weather_store: str,
@@ -141,6 +157,8 @@ def backfill_catch_up(
     spark = incoming.sparkSession
     end = hour_floor(as_of)
     commits = 0
+    # The stored cursor is read once; afterwards each step's cursor follows
+    # from the rows it appended.
     cursor = stored_cursor(spark, store, ts_col)
     if cursor is None:
         first = incoming.agg(F.min(ts_col).alias("m")).first()["m"]
@@ -151,7 +169,7 @@ def backfill_catch_up(
         step = hour_floor(cursor) + dt.timedelta(hours=1)
     while step <= end:
         last = min(step + dt.timedelta(hours=steps_per_commit - 1), end)
-        append_new_readings(store, incoming, last, ts_col)
+        cursor = _append_from(store, incoming, cursor, last, ts_col)
         commits += 1
         if max_commits is not None and commits >= max_commits:
             break
