@@ -1,0 +1,31 @@
+"""Size checks in front of broadcast joins.
+
+A side is broadcast only after its row count is known to be under a bound;
+beyond the bound the caller's join falls back to a shuffle join, which Spark's
+adaptive execution can still turn into a broadcast or split when skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension that may be shipped to every task. Emission factor
+# versions are a few per grid region and fuel, so real tables stay far below.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_bounded(
+    df: DataFrame, bound_source: DataFrame | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """``df`` with a broadcast hint when ``bound_source`` (default ``df``) has at most ``max_rows`` rows.
+
+    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``. The count reads only the
+    small input table and stops after ``max_rows + 1`` rows (one number to the
+    driver); ``df`` may be a derived plan with no more rows than the source.
+    """
+    if max_rows is None:
+        max_rows = BROADCAST_MAX_ROWS
+    source = df if bound_source is None else bound_source
+    n = source.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

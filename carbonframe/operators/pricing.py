@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from carbonframe.functions.numeric import FACTOR, KG, from_milli, milli
+from carbonframe.functions.sizing import broadcast_if_bounded
 
 FUELS = ("electricity", "gas")
 # Sums of kWh are narrowed to this type before pricing so that the product
@@ -67,12 +68,14 @@ def attach_factors(df: DataFrame, facilities: DataFrame, emission_factors: DataF
     """Left-join each row's registration, grid region and both fuel factors.
 
     Adds ``registered``, ``grid_region``, ``elec_factor`` and ``gas_factor``.
-    The factor table is fixed in size and broadcast; both fuels join that one
-    broadcast under two aliases, so Spark builds and ships it once. The
-    facility table grows with the portfolio, so its join strategy is left to
-    Spark's size checks and adaptive execution.
+    The factor table holds a few versions per region and fuel; after a row
+    count shows it under the broadcast bound, both fuels join that one
+    broadcast under two aliases, so Spark builds and ships it once. Beyond the
+    bound the joins shuffle on region and fuel and adaptive execution splits a
+    hot region. The facility table grows with the portfolio, so its join
+    strategy is left to Spark's size checks and adaptive execution.
     """
-    versions = F.broadcast(factor_versions(emission_factors))
+    versions = broadcast_if_bounded(factor_versions(emission_factors), emission_factors)
     ef, gf = versions.alias("ef"), versions.alias("gf")
     sites = facilities.select(
         F.col("facility_id").alias("_fid"), F.col("grid_region").alias("_region"), F.lit(True).alias("_registered")
