@@ -194,6 +194,11 @@ def target_progress(spark: SparkSession, location: str) -> DataFrame:
     return targets.target_progress(t.energy_readings, t.facilities, t.emission_factors, t.targets)
 
 
+def target_trajectory_monthly(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return targets.target_trajectory_monthly(t.energy_readings, t.facilities, t.emission_factors, t.targets)
+
+
 def org_target_progress(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return targets.org_target_progress(t.energy_readings, t.facilities, t.emission_factors, t.targets)

@@ -19,9 +19,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonframe.functions.calendar import DEFAULT_AS_OF, hours_between, ts_lit
+from carbonframe.functions.calendar import DEFAULT_AS_OF, hours_between, month_index, month_start, ts_lit
 from carbonframe.functions.numeric import exact_tonnes, from_milli, milli, round_half_up, tonnes
-from carbonframe.operators.pricing import priced_sums
+from carbonframe.operators.pricing import facility_days, priced_sums
 
 
 def latest_reading(readings: DataFrame) -> DataFrame:
@@ -142,6 +142,61 @@ def progress_detail(
     )
 
 
+def target_trajectory_monthly(
+    readings: DataFrame, facilities: DataFrame, emission_factors: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """Month-by-month progress: trailing 12 calendar months against the target path.
+
+    One row per facility with a facility target and month with priced
+    readings. The trailing year is that month and the 11 before it;
+    ``months_covered`` counts those with priced readings. Achieved and
+    required reductions follow the target progress formulas with year(month)
+    as the year of "now", so the path steps once a year. The verdict is NULL
+    until all 12 months are covered, because a partial year reads as a cut.
+
+    Monthly tonnes come from the shared priced site-day table; the window
+    runs over one row per facility and month, so a busy site adds rows only
+    through its span of months.
+    """
+    days = facility_days(readings, facilities, emission_factors).where("priced")
+    monthly = days.groupBy("facility_id", month_start(F.col("day")).alias("month")).agg(
+        F.sum("tot_kg").alias("kg")
+    )
+    t = facility_targets(targets).select(
+        "facility_id", "baseline_year", "baseline_tco2e", "target_year", "target_reduction_pct"
+    )
+    year_frame = Window.partitionBy("facility_id").orderBy(month_index(F.col("month"))).rangeBetween(-11, 0)
+    m = monthly.join(t, "facility_id").select(
+        "*",
+        F.sum("kg").over(year_frame).alias("_kg12"),
+        F.count(F.lit(1)).over(year_frame).alias("months_covered"),
+    )
+    current = exact_tonnes(F.col("_kg12")).cast("double")
+    achieved, required = _progress_columns(
+        F.col("baseline_tco2e"),
+        current,
+        F.col("target_reduction_pct"),
+        F.year("month"),
+        F.col("baseline_year"),
+        F.col("target_year"),
+    )
+    full = F.col("months_covered") == 12
+    return m.select(
+        "facility_id",
+        "month",
+        F.col("months_covered").cast("int").alias("months_covered"),
+        tonnes(F.col("_kg12")).alias("trailing_12mo_tco2e"),
+        "baseline_year",
+        "baseline_tco2e",
+        "target_year",
+        "target_reduction_pct",
+        F.round(achieved, 1).alias("pct_reduction_so_far"),
+        F.round(required, 1).alias("required_reduction_pct"),
+        F.when(full, achieved >= required).alias("on_track"),
+        (F.round(required, 1) - F.round(achieved, 1)).alias("gap_pp"),
+    )
+
+
 def _public_progress(detail: DataFrame) -> DataFrame:
     return detail.select(
         "facility_id",
