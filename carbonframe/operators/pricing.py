@@ -31,9 +31,10 @@ KWH_SUM = DecimalType(24, 3)
 def factor_versions(emission_factors: DataFrame) -> DataFrame:
     """Factor rows with an exact decimal factor; fails if versions overlap.
 
-    The check runs inside the plan: a window over the whole factor table (a
-    small, fixed dimension) marks any region and fuel whose ranges share a day,
-    and every factor value is routed through ``raise_error`` when one does.
+    The check runs inside the plan: windows per region and fuel mark a group
+    whose ranges share a day, and every factor value of that group is routed
+    through ``raise_error``. A join builds its factor side from all rows, so
+    any overlap fails the job, and no step needs the whole table in one task.
     """
     ordered = Window.partitionBy("grid_region", "fuel").orderBy("valid_from", "valid_to").rowsBetween(
         Window.unboundedPreceding, -1
@@ -47,7 +48,8 @@ def factor_versions(emission_factors: DataFrame) -> DataFrame:
         (F.max("valid_to").over(ordered) >= F.col("valid_from")).alias("_overlaps"),
     )
     flagged = marked.withColumn(
-        "_any_overlap", F.max(F.coalesce(F.col("_overlaps"), F.lit(False)).cast("int")).over(Window.partitionBy())
+        "_any_overlap",
+        F.max(F.coalesce(F.col("_overlaps"), F.lit(False)).cast("int")).over(Window.partitionBy("grid_region", "fuel")),
     )
     return flagged.select(
         "grid_region",

@@ -73,6 +73,26 @@ def test_overlapping_factor_versions_fail(spark):
         pricing.reading_emissions(r, fac(spark), bad).collect()
 
 
+@pytest.mark.parametrize("bound", [100_000, 0])
+def test_overlap_in_an_unused_region_still_fails(spark, monkeypatch, bound):
+    from carbonframe.functions import sizing
+
+    # Bound 0 takes the shuffle join instead of the broadcast.
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", bound)
+    r = readings(spark, [(T(2025, 1, 1), "S1", 1.0, 1.0, "meter", 1)])
+    bad = factors(
+        spark,
+        [
+            ("R1", "electricity", 0.2, D(2020, 1, 1), D(2099, 12, 31), "t"),
+            ("R1", "gas", 0.18, D(2020, 1, 1), D(2099, 12, 31), "t"),
+            ("R2", "gas", 0.18, D(2020, 1, 1), D(2025, 6, 30), "t"),
+            ("R2", "gas", 0.19, D(2025, 1, 1), D(2099, 12, 31), "t"),
+        ],
+    )
+    with pytest.raises(Exception, match="overlap"):
+        pricing.reading_emissions(r, fac(spark), bad).collect()
+
+
 def test_versions_price_each_reading_once(spark):
     r = readings(spark, [(T(2024, 12, 31, 23), "S1", 100.0, 0.0, "meter", 1), (T(2025, 1, 1, 0), "S1", 100.0, 0.0, "meter", 1)])
     two = factors(
