@@ -252,3 +252,26 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = measure.monthly_energy(t.energy_readings).collect()
     b = measure.monthly_energy(t.energy_readings.repartition(13, "meter_id")).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_target_trajectory_counts_months_and_waits_for_a_full_year(spark):
+    months = [D(2024, m, 15) for m in range(1, 13) if m != 6] + [D(2025, m, 15) for m in range(1, 8)]
+    rows = [(T(d.year, d.month, d.day), "S1", 1000.0, 0.0, "meter", 1) for d in months]
+    rows.append((T(2024, 11, 15), "S1", 1000.0, 0.0, "meter", 1))  # a repeated row counts twice
+    rows.append((T(2024, 12, 16), "S1", 5000.0, None, "meter", 1))  # no gas: left out of the total
+    r = readings(spark, rows)
+    goal = ("facility", "S1", 2023, 3.0, 2030, 50.0)
+    t = spark.createDataFrame([goal, goal], schemas.TARGETS)
+    got = {
+        row["month"]: row
+        for row in targets.target_trajectory_monthly(r, fac(spark), factors(spark), t).collect()
+    }
+    assert D(2024, 6, 1) not in got
+    may = got[D(2024, 5, 1)]
+    assert may["months_covered"] == 5 and may["trailing_12mo_tco2e"] == 1.0 and may["on_track"] is None
+    jan = got[D(2025, 1, 1)]
+    assert jan["months_covered"] == 11 and jan["trailing_12mo_tco2e"] == 2.4 and jan["on_track"] is None
+    assert jan["pct_reduction_so_far"] == 20.0 and jan["required_reduction_pct"] == 14.3
+    june = got[D(2025, 6, 1)]
+    assert june["months_covered"] == 12 and june["trailing_12mo_tco2e"] == 2.6
+    assert june["on_track"] is False and june["gap_pp"] == pytest.approx(1.0)
