@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.llm.repeats import NO_ID, Prefix, by_document, covering, match_runs, numbered, run_table
+from carbonframe.llm.repeats import NO_ID, Prefix, by_document, covering, match_runs, numbered, pack_texts, run_table, unpack
 from carbonframe.llm.texts import WORD
 
 #: Words that make an anchor; fewer are shared by chance more often, more give more rows.
@@ -51,7 +51,7 @@ def _edges(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
                 count = np.array([w["count"] for w in windows])
                 anchor = np.repeat(np.array([w["anchor"] for w in windows], np.int64), count)
                 start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                edge = Prefix(word_codes(text)).of(start, start + width).view(np.int64)
+                edge = Prefix(word_codes(unpack(text))).of(start, start + width).view(np.int64)
                 n = len(start)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, doc_id)), pa.array(np.full(n, version, np.int32)), pa.array(start.astype(np.int32)), pa.array(anchor), pa.array(edge)],
@@ -68,7 +68,7 @@ def _removal(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
         for batch in batches:
             rows = []
             for doc_id, text, windows in zip(*(c.to_pylist() for c in batch.columns[:3])):
-                gone = covering(windows, width)
+                text, gone = unpack(text), covering(windows, width)
                 removed = sum(end - begin for begin, end in gone)
                 ranges = [{"first": a, "end": b} for a, b in gone]
                 rows.append((None if doc_id == NO_ID else doc_id, len(text.split()), removed, ranges, cut_words(text, gone) if gone else text))
@@ -95,9 +95,10 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13, carry: Sequence[str
     carried = [c for c in texts.columns if c == "carried"]
     kind = "".join(f", carried {texts.schema[c].dataType.simpleString()}" for c in carried)
     whole, partly = match_runs(run_table(texts, word_codes, width, PIECE))
+    packed = pack_texts(texts)
     branching = by_document(partly.where("rivals > 1"), "start", "count", "anchor")
     edges = (
-        texts.join(branching, ["doc_id", "version"])
+        packed.join(branching, ["doc_id", "version"])
         .select("doc_id", "version", "text", "windows", *carried)
         .mapInArrow(_edges(width), "doc_id long, version int, start int, anchor long, edge long")
     )
@@ -105,7 +106,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13, carry: Sequence[str
     single = edges.join(owners, ["anchor", "edge"]).where("doc_id > first").select("doc_id", "version", "start", F.lit(1).alias("count"))
     repeated = by_document(whole.select("doc_id", "version", "start", "count").unionByName(single), "start", "count")
     return (
-        texts.join(repeated, ["doc_id", "version"], "left")
+        packed.join(repeated, ["doc_id", "version"], "left")
         .select("doc_id", "text", "windows", *carried)
         .mapInArrow(_removal(width), "doc_id long, n_words long, n_removed long, removed array<struct<first:long,end:long>>, text binary" + kind)
         .withColumn("text", F.col("text").cast("string"))

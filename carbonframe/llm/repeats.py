@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.llm.texts import portions
+from carbonframe.llm.texts import portions, stored
 
 #: Stands for a missing doc_id: after all others.
 NO_ID = (1 << 63) - 1
@@ -99,7 +100,7 @@ def find_runs(codes: np.ndarray, lengths: np.ndarray, width: int, piece: int) ->
     count = np.diff(np.append(begins, len(whole)))
     start, anchor, text = whole[begins], anchors[begins], text[begins]
     path = prefix.of(start, start + count + width - 1) ^ mix((anchor - start).astype(np.uint64) + _BASE)
-    key = prefix.of(anchor, anchor + piece)
+    key = prefix.of(anchor, anchor + piece) >> np.uint64(16)
     return Runs(text, start - (ends - lengths)[text], count, key.view(np.int64), path.view(np.int64)), prefix
 
 
@@ -147,18 +148,40 @@ def run_table(docs: DataFrame, encode: Callable[[bytes], np.ndarray], width: int
 def match_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs that an earlier document has whole, and runs that it may have in part.
 
-    Both hold doc_id, version, start, count, anchor and again; the second also ``rivals``, the number of
-    different runs around its anchor. Of equal runs only those of the first document are in the second
-    table, so a group of copies counts once there.
+    Both hold doc_id, version, start and count, the second also anchor and ``rivals``, the number of
+    different runs around it, and both tell whether the text has an equal run before (again). Around most
+    anchors all runs are equal: there the first document owns them, and nothing else is compared. Of equal
+    runs around other anchors only those of the first document are in the second table, so a group of
+    copies counts once there.
     """
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    met = runs.join(shared, "anchor")
-    paths = met.groupBy("anchor", "path").agg(F.min("doc_id").alias("first"))
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner"), F.min("path").alias("low"), F.max("path").alias("high"))
+    alike = F.col("low") == F.col("high")
+    met = runs.join(anchors.where("n > 1").drop("n"), "anchor").where(~alike | F.col("again") | (F.col("doc_id") > F.col("owner")))
+    place = ["doc_id", "version", "start", "count", "again"]
+    met = stored(met.select(*place, *[F.when(~alike, F.col(c)).alias(c) for c in ("anchor", "path")]), "runs")
+    differing = met.where("anchor is not null")
+    paths = differing.groupBy("anchor", "path").agg(F.min("doc_id").alias("first"))
     rivals = paths.groupBy("anchor").agg(F.count("*").alias("rivals"))
-    judged = met.join(paths, ["anchor", "path"])
-    columns = ["doc_id", "version", "start", "count", "anchor", "again"]
-    whole = judged.where("doc_id > first").select(*columns)
-    return whole, judged.where("doc_id = first").join(rivals, "anchor").select(*columns, "rivals")
+    judged = differing.join(paths, ["anchor", "path"])
+    whole = met.where("anchor is null").unionByName(judged.where("doc_id > first").select(met.columns))
+    return whole.select(*place), judged.where("doc_id = first").join(rivals, "anchor").select(*place, "anchor", "rivals")
+
+
+def pack_texts(texts: DataFrame) -> DataFrame:
+    """``texts`` with each text compressed by itself, which makes joins move about a third less."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(map(squeeze, batch.column(at).to_pylist()), pa.binary()))
+
+    return texts.mapInArrow(pack, texts.schema)
+
+
+def unpack(text: bytes) -> bytes:
+    """One text of ``pack_texts``."""
+    return zstandard.decompress(text)
 
 
 def by_document(windows: DataFrame, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.llm.repeats import NO_ID, Prefix, by_document, covering, match_runs, mix, numbered, run_table
+from carbonframe.llm.repeats import NO_ID, Prefix, by_document, covering, match_runs, mix, numbered, pack_texts, run_table, unpack
 
 #: Bytes that make an anchor.
 PIECE = 16
@@ -82,7 +82,7 @@ def _contexts(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
         for batch in batches:
             for row in range(batch.num_rows):
                 doc_id, version, text, windows = (c[row].as_py() for c in batch.columns)
-                n = len(windows)
+                text, n = unpack(text), len(windows)
                 columns = [pa.array([w[k] for w in windows], t) for k, t in (("start", pa.int32()), ("anchor", pa.int64()), ("block", pa.int32()), ("blocks", pa.int32()))]
                 parts = pa.array([text[w["start"] : w["start"] + w["count"] + width - 1] for w in windows], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id] * n, pa.int64()), pa.array([version] * n, pa.int32()), *columns, parts], names=names)
@@ -164,7 +164,7 @@ def _removal(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
         for batch in batches:
             rows = []
             for doc_id, text, windows in zip(*(c.to_pylist() for c in batch.columns)):
-                gone = covering(windows, width)
+                text, gone = unpack(text), covering(windows, width)
                 edges = [0, *(x for span in gone for x in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append({"doc_id": None if doc_id == NO_ID else doc_id, "n_bytes": len(text), "n_removed": len(text) - len(kept), "removed": [{"first": a, "end": b} for a, b in gone], "kept": kept})
@@ -186,11 +186,12 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     """
     texts = numbered(docs)
     whole, partly = match_runs(run_table(texts, byte_codes, width, PIECE))
+    packed = pack_texts(texts)
     blocks = F.ceil(F.col("rivals") / BLOCK).cast("int")
     differing = partly.where("not again and rivals > 1").select("*", blocks.alias("blocks"), F.pmod(F.hash("doc_id"), blocks).alias("block"))
     listed = by_document(differing, "start", "count", "anchor", "block", "blocks")
     found = (
-        texts.join(listed, ["doc_id", "version"])
+        packed.join(listed, ["doc_id", "version"])
         .select("doc_id", "version", "text", "windows")
         .mapInArrow(_contexts(width), "doc_id long, version int, start int, anchor long, block int, blocks int, text binary")
         .repartition("anchor", "block")
@@ -201,10 +202,10 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     owners = left.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     columns = ["doc_id", "version", "start"]
     single = found.where("repeated").select(*columns).unionByName(left.join(owners, ["anchor", "key"]).where("doc_id > first").select(*columns))
-    runs = whole.unionByName(partly.where("again").drop("rivals")).select(*columns, "count")
+    runs = whole.unionByName(partly.where("again").drop("anchor", "rivals")).select(*columns, "count")
     repeated = by_document(runs.unionByName(single.withColumn("count", F.lit(1))), "start", "count")
     return (
-        texts.join(repeated, ["doc_id", "version"], "left")
+        packed.join(repeated, ["doc_id", "version"], "left")
         .select("doc_id", "text", "windows")
         .mapInArrow(_removal(width), "doc_id long, n_bytes long, n_removed long, removed array<struct<first:long,end:long>>, kept binary")
     )

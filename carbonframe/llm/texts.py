@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonframe.session import work_dir
+
 #: One character of the white space that separates words.
 SPACE = r"[\x20\x09-\x0D]"
 #: A word: a run of anything else.
@@ -24,6 +26,16 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once under the cluster's shared folder and read from there.
+
+    For results that several later steps use: they cost one computation, and losing an executor costs none.
+    """
+    folder = work_dir(frame.sparkSession, name)
+    frame.write.option("compression", "zstd").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def portions(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``size`` bytes of ``text`` each, so that a task's memory
     depends on that size and its longest text, not on how rows were batched."""
