@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.llm.repeats import NO_ID, Prefix, by_document, covering, match_runs, numbered, pack_texts, run_table, unpack
-from carbonframe.llm.texts import WORD
+from carbonframe.llm.texts import WORD, apart
 
 #: Words that make an anchor; fewer are shared by chance more often, more give more rows.
 PIECE = 5
@@ -103,7 +103,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13, carry: Sequence[str
         .mapInArrow(_edges(width), "doc_id long, version int, start int, anchor long, edge long")
     )
     owners = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    single = edges.join(owners, ["anchor", "edge"]).where("doc_id > first").select("doc_id", "version", "start", F.lit(1).alias("count"))
+    single = edges.join(apart(owners, "anchor", "edge"), ["anchor", "edge"]).where("doc_id > first").select("doc_id", "version", "start", F.lit(1).alias("count"))
     repeated = by_document(whole.select("doc_id", "version", "start", "count").unionByName(single), "start", "count")
     return (
         packed.join(repeated, ["doc_id", "version"], "left")

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.llm.texts import portions, stored
+from carbonframe.llm.texts import apart, portions, stored
 
 #: Stands for a missing doc_id: after all others.
 NO_ID = (1 << 63) - 1
@@ -156,13 +156,13 @@ def match_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner"), F.min("path").alias("low"), F.max("path").alias("high"))
     alike = F.col("low") == F.col("high")
-    met = runs.join(anchors.where("n > 1").drop("n"), "anchor").where(~alike | F.col("again") | (F.col("doc_id") > F.col("owner")))
+    met = runs.join(apart(anchors.where("n > 1").drop("n"), "anchor"), "anchor").where(~alike | F.col("again") | (F.col("doc_id") > F.col("owner")))
     place = ["doc_id", "version", "start", "count", "again"]
     met = stored(met.select(*place, *[F.when(~alike, F.col(c)).alias(c) for c in ("anchor", "path")]), "runs")
     differing = met.where("anchor is not null")
     paths = differing.groupBy("anchor", "path").agg(F.min("doc_id").alias("first"))
     rivals = paths.groupBy("anchor").agg(F.count("*").alias("rivals"))
-    judged = differing.join(paths, ["anchor", "path"])
+    judged = differing.join(apart(paths, "anchor", "path"), ["anchor", "path"])
     whole = met.where("anchor is null").unionByName(judged.where("doc_id > first").select(met.columns))
     return whole.select(*place), judged.where("doc_id = first").join(rivals, "anchor").select(*place, "anchor", "rivals")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.llm.components import connect, spanning_links
-from carbonframe.llm.texts import id_and_bytes, portions
+from carbonframe.llm.texts import apart, id_and_bytes, portions
 
 #: Node pairs that one step of the trie walk expands at once.
 FRONTIER = 1 << 18
@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, most: int = 2) -> DataFrame
     reached = linked.groupBy("root").agg(F.min("first").alias("reached"))
     known = linked.join(reached, "root").select(F.col("node").alias("value"), "reached")
     component = classes.join(known, "value", "left").select("value", F.coalesce("reached", "first").alias("component_id"))
-    return marked.join(component, "value").select("doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
+    return marked.join(apart(component, "value"), "value").select("doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 3, most: int = 2) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.llm.repeats import NO_ID, Prefix, by_document, covering, match_runs, mix, numbered, pack_texts, run_table, unpack
+from carbonframe.llm.texts import apart
 
 #: Bytes that make an anchor.
 PIECE = 16
@@ -201,7 +202,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     left = found.where("not repeated")  # of anchors with several blocks
     owners = left.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     columns = ["doc_id", "version", "start"]
-    single = found.where("repeated").select(*columns).unionByName(left.join(owners, ["anchor", "key"]).where("doc_id > first").select(*columns))
+    single = found.where("repeated").select(*columns).unionByName(left.join(apart(owners, "anchor", "key"), ["anchor", "key"]).where("doc_id > first").select(*columns))
     runs = whole.unionByName(partly.where("again").drop("anchor", "rivals")).select(*columns, "count")
     repeated = by_document(runs.unionByName(single.withColumn("count", F.lit(1))), "start", "count")
     return (

@@ -36,6 +36,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def apart(table: DataFrame, *keys: str) -> DataFrame:
+    """``table`` with its ``keys`` computed anew, so that a join deals out both of its sides.
+
+    After an aggregation Spark would reuse its partitions for the join and could then no longer split a hot
+    key's rows among tasks.
+    """
+    return table.withColumns({key: F.col(key).bitwiseXOR(F.lit(0)) for key in keys})
+
+
 def portions(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``size`` bytes of ``text`` each, so that a task's memory
     depends on that size and its longest text, not on how rows were batched."""
