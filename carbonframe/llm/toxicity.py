@@ -88,11 +88,19 @@ def _fit(bags: list[np.ndarray], labels: np.ndarray, steps: int, rate: float) ->
     texts by heart. Embeddings start at zero, so n-grams that were never seen add nothing.
     """
     sizes = np.array([len(x) for x in bags])
-    owner, gram = np.repeat(np.arange(len(bags)), sizes), np.concatenate(bags)
-    pairs = np.unique(owner.astype(np.int64) << BITS | gram) & ((1 << BITS) - 1)
-    known = np.bincount(pairs, minlength=1 << BITS)[gram] >= min(LEAST, len(bags) // 50 + 1)
-    names, place, uses = np.unique(gram[known], return_inverse=True, return_counts=True)
-    owner, common = owner[known], COMMON / (COMMON + uses / max(len(gram), 1))
+    uses, passages = np.zeros((2, 1 << BITS), np.int64)
+    for bag in bags:
+        np.add.at(uses, bag, 1)
+        passages[np.unique(bag)] += 1
+    names = np.flatnonzero(passages >= min(LEAST, len(bags) // 50 + 1))
+    common = COMMON / (COMMON + uses[names] / max(sizes.sum(), 1))
+    number = np.full(1 << BITS, -1, np.int32)
+    number[names] = np.arange(len(names))
+    parts = []  # passages and n-grams, some bags at a time, which keeps the driver's arrays short
+    for begin in range(0, len(bags), 1000):
+        owner = np.repeat(np.arange(begin, min(begin + 1000, len(bags)), dtype=np.int32), sizes[begin : begin + 1000])
+        place = number[np.concatenate(bags[begin : begin + 1000])]
+        parts.append((owner[place >= 0], place[place >= 0]))
     share = 1 / np.maximum(sizes, 1)
     weight = np.where(labels == 1, 0.3 / labels.sum(), 0.7 / (1 - labels).sum())
     values = [np.zeros((len(names), DIMENSIONS)), np.random.default_rng(0).normal(0, 0.7, (DIMENSIONS, 2)), np.zeros(2)]
@@ -100,9 +108,10 @@ def _fit(bags: list[np.ndarray], labels: np.ndarray, steps: int, rate: float) ->
     for step in range(1, steps + 1):
         vectors, weights, bias = values
         turn = np.array([-1.0, 1.0])  # of two classes one's gain is the other's loss
-        logit = np.bincount(owner, (common * (vectors @ (weights @ turn)))[place], len(bags)) * share + bias @ turn
+        gain = common * (vectors @ (weights @ turn))
+        logit = sum(np.bincount(owner, gain[place], len(bags)) for owner, place in parts) * share + bias @ turn
         error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - labels) * weight
-        pull = np.bincount(place, (error * share)[owner], len(names)) * common
+        pull = sum(np.bincount(place, (error * share)[owner], len(names)) for owner, place in parts) * common
         slopes = [np.outer(pull, weights @ turn), np.outer(vectors.T @ pull, turn), error.sum() * turn]
         for i, slope in enumerate(slopes):
             first[i] += 0.1 * (slope - first[i])
