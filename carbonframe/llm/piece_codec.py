@@ -7,6 +7,7 @@ final and their ids are written. Memory depends on the longest piece, not on the
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -18,20 +19,21 @@ from pyspark.sql import DataFrame
 from carbonframe.llm.texts import id_and_bytes, portions
 
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 
 
 class Pieces(NamedTuple):
     """A vocabulary: every piece and every beginning of one with id (-1: only a beginning) and score;
-    the bytes of each id; the ids of single bytes; the score of an unknown character; whether a space
-    can only begin a piece."""
+    the bytes of each id; the ids of single bytes; the score of an unknown character; the length of the
+    longest piece; whether a space can only begin a piece."""
 
     known: dict[str, tuple[int, float]]
     spelled: list[bytes]
     byte_ids: list[int]
     unknown: float
+    longest: int
     by_word: bool
 
 
@@ -57,57 +59,64 @@ def load_pieces(model_file: str) -> Pieces:
     for piece in list(known):
         for end in range(1, len(piece)):
             known.setdefault(piece[:end], (-1, 0.0))
-    return Pieces(known, spelled, byte_ids, worst - UNKNOWN_PENALTY, by_word)
+    return Pieces(known, spelled, byte_ids, worst - UNKNOWN_PENALTY, max(map(len, known)), by_word)
 
 
-def best_pieces(text: str, pieces: Pieces) -> Iterator[int]:
+def _trace(end: int, sizes: list[int], ids: list[int], text: str, byte_ids: list[int]) -> list[int]:
+    """The ids of the best path from the window's begin to ``end``; ``text`` begins with the window."""
+    path: list[int] = []
+    while end:
+        begin = end - sizes[end]
+        path += [ids[end]] if ids[end] >= 0 else [byte_ids[b] for b in reversed(text[begin:end].encode())]
+        end = begin
+    return path[::-1]
+
+
+def best_pieces(text: str, pieces: Pieces) -> list[int]:
     """The ids of the split with the highest total score; characters without a piece become bytes.
 
     Of equal splits the one found first, with the earlier last boundary, wins.
     """
-    known, unknown = pieces.known, pieces.unknown
-    longest = max(map(len, known), default=1) if len(text) > 256 else len(text)
-    reached: dict[int, tuple[float, int, int]] = {0: (0.0, 0, -1)}  # end: score, begin, id
-    done, n = 0, len(text)
-
-    def settled(ends: Iterable[int]) -> tuple[int, list[int]]:
-        """The last boundary that the best paths to all ``ends`` share, and the ids up to it."""
-        alive = set(ends)
-        while len(alive) > 1:
-            last = max(alive)
-            alive.remove(last)
-            alive.add(reached[last][1])
-        (shared,) = alive
-        ids, at = [], shared
-        while at > done:
-            _, begin, i = reached[at]
-            ids += [i] if i >= 0 else [pieces.byte_ids[b] for b in reversed(text[begin:at].encode())]
-            at = begin
-        return shared, ids[::-1]
-
-    for begin in range(n):
-        base = reached[begin][0] if begin in reached else None
-        if base is None:
+    get, unknown, longest, n = pieces.known.get, pieces.unknown, pieces.longest, len(text)
+    never = float("-inf")
+    room = n + 1 if n <= 8 * longest else 8 * longest
+    scores, sizes, ids = [never] * room, [0] * room, [-1] * room
+    scores[0] = 0.0
+    done, final = 0, []  # the window begins at ``done``; ids before it are final
+    for at in range(n):
+        here = at - done
+        if here > 4 * longest and room <= n:
+            alive = {end for end in range(here, here + longest) if scores[end] > never}
+            while len(alive) > 1:  # back along the best paths until they meet
+                last = max(alive)
+                alive.remove(last)
+                alive.add(last - sizes[last])
+            (shared,) = alive
+            if shared:
+                final += _trace(shared, sizes, ids, text[done : done + shared], pieces.byte_ids)
+                for column in (scores, sizes, ids):
+                    del column[:shared]
+                done, here = done + shared, here - shared
+            more = max(8 * longest, here + 2 * longest) - len(scores)
+            scores += [never] * more
+            sizes += [0] * more
+            ids += [-1] * more
+        base = scores[here]
+        if base == never:
             continue
         single = False
-        for end in range(begin + 1, n + 1):
-            found = known.get(text[begin:end])
+        for size in range(1, n - at + 1):
+            found = get(text[at : at + size])
             if found is None:
                 break
-            i, score = found
-            if i >= 0:
-                single |= end == begin + 1
-                if end not in reached or base + score > reached[end][0]:
-                    reached[end] = (base + score, begin, i)
-        if not single and (begin + 1 not in reached or base + unknown > reached[begin + 1][0]):
-            reached[begin + 1] = (base + unknown, begin, -1)
-        if begin - done > 4 * longest:
-            shared, ids = settled(end for end in reached if end > begin)
-            if shared > done:
-                yield from ids
-                done = shared
-                reached = {end: entry for end, entry in reached.items() if end >= done}
-    yield from settled([n])[1]
+            if found[0] >= 0:
+                single |= size == 1
+                total, end = base + found[1], here + size
+                if total > scores[end]:
+                    scores[end], sizes[end], ids[end] = total, size, found[0]
+        if not single and base + unknown > scores[here + 1]:
+            scores[here + 1], sizes[here + 1], ids[here + 1] = base + unknown, 1, -1
+    return final + _trace(n - done, sizes, ids, text[done:], pieces.byte_ids)
 
 
 class Encoder(dict):
@@ -118,7 +127,7 @@ class Encoder(dict):
         self.pieces = pieces
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.fromiter(best_pieces(f" {word}", self.pieces), np.int32).tobytes()
+        ids = array("i", best_pieces(f" {word}", self.pieces)).tobytes()
         self[word] = ids
         return ids
 
@@ -131,7 +140,7 @@ class Encoder(dict):
         words = text.split(" ")
         if self.pieces.by_word and all(words):
             return b"".join(map(self.__getitem__, words))
-        return np.fromiter(best_pieces(f" {text}", self.pieces), np.int32).tobytes()
+        return array("i", best_pieces(f" {text}", self.pieces)).tobytes()
 
 
 def decode(ids: Iterable[int], pieces: Pieces) -> str:
