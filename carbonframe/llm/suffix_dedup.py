@@ -18,7 +18,7 @@ from carbonframe.llm.repeats import NO_ID, Prefix, by_document, covering, match_
 from carbonframe.llm.texts import apart
 
 #: Bytes that make an anchor.
-PIECE = 16
+PIECE = 32
 #: Different surroundings of one anchor that are sorted together; further ones form further blocks.
 BLOCK = 2048
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
