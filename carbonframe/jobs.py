@@ -8,6 +8,8 @@ session's ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -392,8 +394,13 @@ def analyst_findings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def facility_report(spark: SparkSession, location: str) -> DataFrame:
+    """One draft report per facility over the latest full calendar year."""
     t = _t(spark, location)
-    return findings.facility_report(findings.accountant_findings(t), findings.analyst_findings(t), t.facilities)
+    year = findings.DEFAULT_AS_OF.year - 1
+    window = dt.date(year, 1, 1), dt.date(year, 12, 31)
+    return findings.facility_report(
+        findings.accountant_findings(t, *window), findings.analyst_findings(t, *window), t.facilities
+    )
 
 
 def portfolio_review(spark: SparkSession, location: str) -> DataFrame:

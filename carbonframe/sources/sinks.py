@@ -8,6 +8,7 @@ stored timestamp) and the merge store keeps one current row per key.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -179,29 +180,36 @@ def backfill_catch_up(
 
 # Versioned merge store ----------------------------------------------------
 #
-# Layout: <store>/data/month=<first day>/version=<n>/ holds one current row per
-# (meter_id, reading_ts) of that month as of version n, and <store>/log is an
-# append-only table of (version, month) commits. A merge rewrites only the
-# months its batch touches, as a new version, and then appends to the log, so
-# readers never see a half-written version. Old versions stay until compacted.
+# Layout: <store>/data/month=<first day>/attempt=<id>/ holds one current row per
+# (meter_id, reading_ts) of that month as one merge left it, and <store>/log is an
+# append-only table of (version, month, attempt) commits. A merge rewrites only the
+# months its batch touches, under an attempt id of its own, and then appends to the
+# log. Readers follow the log alone, so what a failed merge leaves is never read.
 
 
 def _merge_log(spark: SparkSession, store: str) -> DataFrame | None:
     return _read_or_none(spark, f"{store}/log")
 
 
+def _current(spark: SparkSession, store: str, log: DataFrame, months: list[dt.date] | None = None) -> DataFrame:
+    """The stored rows of each month's newest commit; ``months`` prunes the partitions that are read."""
+    data = spark.read.parquet(f"{store}/data")
+    if months is not None:
+        data, log = data.where(F.col("month").isin(months)), log.where(F.col("month").isin(months))
+    latest = log.groupBy("month").agg(F.max_by("attempt", "version").alias("attempt"))
+    return data.join(latest, ["month", "attempt"], "left_semi")
+
+
 def read_merge_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
-    """The current rows: per month, the newest committed version."""
+    """The current rows: per month, those of the newest commit."""
     log = _merge_log(spark, store)
     if log is None:
         return spark.createDataFrame([], schema)
-    latest = log.groupBy("month").agg(F.max("version").alias("version"))
-    data = spark.read.parquet(f"{store}/data")
-    # The log grows with the number of merges, not with the data; Spark's own
-    # size check decides whether it is broadcast, and the join on partition
-    # columns prunes old versions' files.
-    current = data.join(latest, ["month", "version"], "left_semi")
-    return current.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return _current(spark, store, log).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def _commit_merge(store: str, months: DataFrame) -> None:
+    months.write.mode("append").parquet(f"{store}/log")
 
 
 def upsert_merge(store: str, incoming: DataFrame) -> int:
@@ -209,24 +217,24 @@ def upsert_merge(store: str, incoming: DataFrame) -> int:
 
     Per key the kept row is the one ``reading_dedup_latest`` picks among the
     stored row and all incoming rows, so merging is associative and a rerun
-    of a batch changes nothing. Returns the new version number.
+    of a batch changes nothing, also after a merge that failed halfway.
+    Returns the new version number.
     """
     spark = incoming.sparkSession
-    schema = incoming.schema
     log = _merge_log(spark, store)
-    version = 1
-    batch = incoming.withColumn("month", month_start(F.col("reading_ts")))
-    touched = batch.select("month").distinct()
+    version, attempt = 1, f"a-{uuid.uuid4().hex}"
+    touched = incoming.select(month_start(F.col("reading_ts")).alias("month")).distinct()
+    batch = incoming
     if log is not None:
         version = log.agg(F.max("version")).first()[0] + 1
-        current = read_merge_store(spark, store, schema).withColumn("month", month_start(F.col("reading_ts")))
-        old = current.join(touched, "month", "left_semi")
-        batch = batch.unionByName(old)
-    merged = reading_dedup_latest(batch.drop("month")).withColumn("month", month_start(F.col("reading_ts")))
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("month", "version").parquet(
+        months = [r["month"] for r in touched.collect()]  # one row per calendar month
+        old = _current(spark, store, log, months)
+        batch = batch.unionByName(old.select(*[F.col(f.name).cast(f.dataType) for f in incoming.schema.fields]))
+    merged = reading_dedup_latest(batch).withColumn("month", month_start(F.col("reading_ts")))
+    merged.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("month", "attempt").parquet(
         f"{store}/data"
     )
-    touched.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{store}/log")
+    _commit_merge(store, touched.withColumns({"version": F.lit(version), "attempt": F.lit(attempt)}))
     return version
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from carbonframe import schemas
@@ -95,3 +97,25 @@ def test_load_fails_on_missing_column(spark, scratch):
     with pytest.raises(ValueError, match="lacks required columns"):
         read_table(spark, scratch, "facilities")
     assert schemas.FACILITIES.fieldNames()[0] == "facility_id"
+
+
+def test_failed_merge_leaves_no_trace(spark, scratch, monkeypatch):
+    """A merge that stops before its commit, run again, still gives each key once and prunes months."""
+    hours = "select timestamp'2025-01-31 22:00:00' + make_interval(0, 0, 0, 0, id) as reading_ts, id as meter_id from range(5)"
+    rows = spark.sql(hours).selectExpr(
+        "reading_ts", "'F' as facility_id", "1d as electricity_kwh", "2d as gas_kwh", "'meter' as source", "meter_id", "reading_ts as received_ts"
+    )
+    sinks.upsert_merge(f"{scratch}/store", rows)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_commit_merge", stop)
+        with pytest.raises(RuntimeError):
+            sinks.upsert_merge(f"{scratch}/store", rows)
+    assert sinks.upsert_merge(f"{scratch}/store", rows) == 2
+    assert sinks.read_merge_store(spark, f"{scratch}/store", rows.schema).count() == 5
+    plan = sinks._current(spark, f"{scratch}/store", spark.read.parquet(f"{scratch}/store/log"), [dt.date(2025, 1, 1)])
+    assert plan.count() == 2
+    assert re.search(r"PartitionFilters: \[[^\]]*month", plan._jdf.queryExecution().toString())
