@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +52,8 @@ def portions(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator
     for batch in batches:
         column = batch.column(batch.schema.get_field_index("text"))
         start = held = 0
-        for i, n in enumerate(column.cast(pa.large_binary()).to_pylist()):
-            held += len(n) if n else 0
+        for i, n in enumerate(pc.binary_length(column).fill_null(0).to_pylist()):
+            held += n
             if held >= size:
                 yield batch.slice(start, i + 1 - start)
                 start, held = i + 1, 0

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +24,47 @@ from carbonframe.session import work_dir
 
 #: How the tokenizer splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 200_000
+#: Bytes of text that are encoded together.
+PORTION = 1 << 24
+#: Shards of one range of the training order, which one task writes.
+TASK_SHARDS = 64
 
 
-class TokenCodec(dict):
-    """Ids of whole texts as packed 16-bit integers; remembers those of single words."""
+class TokenCodec:
+    """Ids of whole texts as packed 16-bit integers."""
 
     def __init__(self, vocabulary: list[bytes]) -> None:
-        super().__init__()
         ranks = {piece: i for i, piece in enumerate(vocabulary)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.lengths = np.array([len(piece) for piece in vocabulary], np.int64)
 
     def _pack(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._pack(f" {word}")
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``. A single space always begins a new piece, so words can be looked up one by
-        one unless a space stands beside other white space."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        first, *words = text.split(" ")
-        if all(w and not w[0].isspace() and not w[-1].isspace() for w in words) and not first[-1:].isspace():
-            return self._pack(first) + b"".join(map(self.__getitem__, words))
-        return self._pack(text)
+    def _words(self, words: pa.Array) -> pa.Array:
+        """The ids of every word with a space before it: all are encoded as one text, whose ids are then
+        cut where the words end."""
+        text = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))[0].as_py()
+        ids = np.array(self.encoding.encode_ordinary(f" {text}"), "<u2")
+        ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        cuts = np.concatenate([[0], np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right")]) * 2
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(ids)])
+
+    def encode(self, texts: pa.LargeStringArray) -> Iterator[bytes]:
+        """The ids of each text. A single space always begins a new piece, so every distinct word is encoded
+        once; texts where a space stands beside other white space are encoded whole."""
+        split = pc.split_pattern(texts, " ")
+        begins = split.offsets.to_numpy()
+        words = split.flatten().dictionary_encode()
+        distinct, at = words.dictionary, words.indices
+        size, trimmed = pc.binary_length(distinct), pc.binary_length(pc.utf8_trim_whitespace(distinct))
+        uneven = pc.or_(pc.equal(size, 0), pc.not_equal(size, trimmed))
+        odd = np.concatenate([[0], np.cumsum(uneven.take(at).to_numpy(zero_copy_only=False))])[begins]
+        _, ends, data = self._words(pc.if_else(uneven, "-", distinct)).take(at).buffers()
+        ends = np.frombuffer(ends, np.int64)
+        for i, (begin, end) in enumerate(zip(ends[begins[:-1] + 1].tolist(), ends[begins[1:]].tolist())):
+            text = texts[i].as_py()
+            yield self._pack(text) if odd[i + 1] > odd[i] else self._pack(text.partition(" ")[0]) + data[begin:end].to_pybytes()
 
 
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -91,10 +105,11 @@ def training_shards(spark: SparkSession, docs: DataFrame, vocabulary: list[bytes
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, task, place = TokenCodec(vocabulary), TaskContext.get().partitionId(), 0
         close = np.array([len(vocabulary)], "<u2").tobytes()
-        for batch in portions(batches, 1 << 22):
+        for batch in portions(batches, PORTION):
             owners, parts = [], []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = codec.encode((text or b"").decode()) + close
+            texts = batch.column(1).cast(pa.large_binary()).cast(pa.large_string()).fill_null("")
+            for doc_id, ids in zip(batch.column(0).to_pylist(), codec.encode(texts)):
+                ids += close
                 parts += [ids[i : i + stride] for i in range(0, len(ids), stride)]
                 parts[-1] += close * ((stride - len(parts[-1])) // 2)
                 owners += [doc_id] * (len(parts) - len(owners))
@@ -110,11 +125,9 @@ def training_shards(spark: SparkSession, docs: DataFrame, vocabulary: list[bytes
     for task in sorted(counts):
         begins[task], total = total, total + counts[task]
 
-    def place_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tasks, places = (batch.column(k).to_numpy() for k in ("task", "place"))
-            slots = permute(np.array([begins[t] for t in tasks.tolist()], np.int64) + places, total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots // per_shard), pa.array(slots), batch.column("doc_id"), batch.column("ids")], names=["shard", "slot", "doc_id", "ids"])
+    @F.arrow_udf("long")
+    def slot(tasks: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array(permute(np.array([begins[t] for t in tasks.to_pylist()], np.int64) + places.to_numpy(), total, key))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"shard": pa.int64(), "first_slot": pa.int64(), "n_sequences": pa.int32(), "stride": pa.int32(), "doc_ids": pa.list_(pa.int64()), "payload": pa.binary()}
@@ -129,7 +142,10 @@ def training_shards(spark: SparkSession, docs: DataFrame, vocabulary: list[bytes
                     yield pa.RecordBatch.from_pylist([row], schema=pa.schema(kinds))
                     owners, parts = [], []
 
-    placed = sequences.mapInArrow(place_all, "shard long, slot long, doc_id long, ids binary")
-    return placed.repartitionByRange("shard").sortWithinPartitions("slot").mapInArrow(
+    shards = -(-total // per_shard)
+    tasks = max(-(-shards // TASK_SHARDS), min(shards, spark.sparkContext.defaultParallelism), 1)
+    placed = sequences.select(slot("task", "place").alias("slot"), "doc_id", "ids")
+    begin = F.floor(F.floor(F.col("slot") / per_shard) * tasks / max(shards, 1))  # slots are dense, so ranges need no sampling
+    return placed.repartitionById(tasks, begin.cast("int")).sortWithinPartitions("slot").mapInArrow(
         pack, "shard long, first_slot long, n_sequences int, stride int, doc_ids array<long>, payload binary"
     )
