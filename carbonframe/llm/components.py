@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbonframe.llm.texts import apart, stored
+
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the same values as ``a[i] - b[i]`` do: each value to the smallest of its group."""
@@ -29,28 +31,25 @@ def connect(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns a and b. Every round points each node at the smallest neighbour of
     itself and of its neighbours (large star, then small star), which halves long chains; the links
-    of a round are checkpointed, so a lost executor costs no earlier round. Self links and repeated
+    of a round are written to the shared folder, so a lost executor costs no earlier round. Self links and repeated
     links are harmless; an empty table gives an empty result.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
 
     def state(frame: DataFrame) -> tuple:
         return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
+    def each(*pairs: tuple[str, str]) -> Column:
+        return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]))
+
     now = state(edges)
     while now[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(each(("a", "b"), ("b", "a")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
+        large = both.join(apart(low, "a"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
-        edges = (
-            small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(small.select("a", F.col("low").alias("b")))
-            .where("a <> b")
-            .distinct()
-            .checkpoint()
-        )
+        small = large.join(apart(low, "a"), "a").select(each(("b", "low"), ("a", "low")))
+        edges = stored(small.where("a <> b").distinct(), "links")
         before, now = now, state(edges)
         if now == before:
             break
