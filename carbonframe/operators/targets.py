@@ -335,11 +335,10 @@ def target_leaderboard(
 
 def worst_offenders(leaderboard: DataFrame, k: int = 2) -> DataFrame:
     """The k ranked sites furthest behind; unranked sites never appear."""
-    return (
-        leaderboard.where(F.col("rank").isNotNull() & (F.col("rank") <= k))
-        .select("facility_id", "rank", "gap_pp", "on_track")
-        .orderBy("rank")
-    )
+    worst = [F.col("gap_pp").desc(), F.col("facility_id").asc()]
+    few = leaderboard.where(F.col("unranked_reason").isNull()).orderBy(*worst).limit(k)
+    # Only these k rows are numbered; the leaderboard's own rank isn't computed.
+    return few.select("facility_id", F.row_number().over(Window.orderBy(*worst)).alias("rank"), "gap_pp", "on_track").orderBy("rank")
 
 
 def above_baseline_sites(progress: DataFrame) -> DataFrame:
@@ -358,7 +357,7 @@ def portfolio_summary(leaderboard: DataFrame) -> DataFrame:
     Direction compares summed current with summed baseline tonnes over ranked
     sites, unrounded.
     """
-    ranked = F.col("rank").isNotNull()
+    ranked = F.col("unranked_reason").isNull()
     cur = F.sum(F.when(ranked, F.col("_current").cast("decimal(30,9)")))
     base = F.sum(F.when(ranked, F.col("baseline_tco2e").cast("decimal(30,9)")))
     agg = leaderboard.agg(
