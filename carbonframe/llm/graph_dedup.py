@@ -104,7 +104,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13, carry: Sequence[str
     )
     owners = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     single = edges.join(apart(owners, "anchor", "edge"), ["anchor", "edge"]).where("doc_id > first").select("doc_id", "version", "start", F.lit(1).alias("count"))
-    repeated = by_document(whole.select("doc_id", "version", "start", "count").unionByName(single), "start", "count")
+    repeated = by_document(whole.where("earlier").select("doc_id", "version", "start", "count").unionByName(single), "start", "count")
     return (
         packed.join(repeated, ["doc_id", "version"], "left")
         .select("doc_id", "text", "windows", *carried)

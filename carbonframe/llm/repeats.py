@@ -146,25 +146,27 @@ def run_table(docs: DataFrame, encode: Callable[[bytes], np.ndarray], width: int
 
 
 def match_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Runs that an earlier document has whole, and runs that it may have in part.
+    """Runs that stand whole earlier, and runs that an earlier document may have in part.
 
     Both hold doc_id, version, start and count, the second also anchor and ``rivals``, the number of
-    different runs around it, and both tell whether the text has an equal run before (again). Around most
-    anchors all runs are equal: there the first document owns them, and nothing else is compared. Of equal
-    runs around other anchors only those of the first document are in the second table, so a group of
-    copies counts once there.
+    different runs around it, and both tell whether the text has an equal run before (again). The first also
+    has runs that only the same text has before; ``earlier`` tells whether an earlier document has them.
+    Around most anchors all runs are equal: there the first document owns them, and nothing else is
+    compared. Of equal runs around other anchors only those of the first document are in the second table,
+    so a group of copies counts once there.
     """
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner"), F.min("path").alias("low"), F.max("path").alias("high"))
     alike = F.col("low") == F.col("high")
     met = runs.join(apart(anchors.where("n > 1").drop("n"), "anchor"), "anchor").where(~alike | F.col("again") | (F.col("doc_id") > F.col("owner")))
     place = ["doc_id", "version", "start", "count", "again"]
-    met = stored(met.select(*place, *[F.when(~alike, F.col(c)).alias(c) for c in ("anchor", "path")]), "runs")
+    earlier = (F.col("doc_id") > F.col("owner")).alias("earlier")
+    met = stored(met.select(*place, earlier, *[F.when(~alike, F.col(c)).alias(c) for c in ("anchor", "path")]), "runs")
     differing = met.where("anchor is not null")
     paths = differing.groupBy("anchor", "path").agg(F.min("doc_id").alias("first"))
     rivals = paths.groupBy("anchor").agg(F.count("*").alias("rivals"))
     judged = differing.join(apart(paths, "anchor", "path"), ["anchor", "path"])
-    whole = met.where("anchor is null").unionByName(judged.where("doc_id > first").select(met.columns))
-    return whole.select(*place), judged.where("doc_id = first").join(rivals, "anchor").select(*place, "anchor", "rivals")
+    whole = met.where("anchor is null").unionByName(judged.where("doc_id > first").withColumn("earlier", F.lit(True)).select(met.columns))
+    return whole.select(*place, "earlier"), judged.where("doc_id = first").join(rivals, "anchor").select(*place, "anchor", "rivals")
 
 
 def pack_texts(texts: DataFrame) -> DataFrame:

@@ -203,7 +203,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     owners = left.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     columns = ["doc_id", "version", "start"]
     single = found.where("repeated").select(*columns).unionByName(left.join(apart(owners, "anchor", "key"), ["anchor", "key"]).where("doc_id > first").select(*columns))
-    runs = whole.unionByName(partly.where("again").drop("anchor", "rivals")).select(*columns, "count")
+    runs = whole.drop("earlier").unionByName(partly.where("again").drop("anchor", "rivals")).select(*columns, "count")
     repeated = by_document(runs.unionByName(single.withColumn("count", F.lit(1))), "start", "count")
     return (
         packed.join(repeated, ["doc_id", "version"], "left")

@@ -13,7 +13,12 @@ import xxhash
 
 from carbonframe.llm import chat, decontamination, graph_dedup, piece_codec, piece_counts, quality, simhash, suffix_dedup, token_shards, toxicity
 
-ODD = [(5000, None), (5001, ""), (5002, " \n "), (None, "only one of these"), (5003, "a" * 1500), (5004, "x y " * 40)]
+#: Made-up passages that stand twice in a text: the first in one document only, the second in two.
+TWICE = [" ".join([f"{name}{i}" for i in range(40)] * 2) for name in ("own", "both")]
+ODD = [
+    (5000, None), (5001, ""), (5002, " \n "), (None, "only one of these"), (5003, "a" * 1500), (5004, "x y " * 40),
+    (5005, TWICE[0]), (5006, TWICE[1]), (5007, TWICE[1]),
+]
 
 
 def words(text: str | None) -> list[str]:
