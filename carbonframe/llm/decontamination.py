@@ -16,11 +16,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.llm.repeats import mix
+from carbonframe.llm.repeats import Prefix, mix
 from carbonframe.llm.texts import id_and_bytes, portions
 
-#: Places that each seed looks at. Two swapped words in any ten or more leave at least one seed whole.
-MASKS = ((0, 1, 2, 3, 7), (0, 2, 4, 5, 7), (0, 3, 4, 6, 7))
+#: Places that each seed looks at. Two swapped words in any ten or more leave at least one seed whole, as
+#: does one in eight or nine; the last mask is for eight words whose first or last was swapped.
+MASKS = ((0, 1, 2, 3, 7), (0, 2, 4, 5, 7), (0, 3, 4, 6, 7), (1, 2, 3, 4, 5, 6))
 SPAN = 8
 #: Words of an overlap (a shorter item counts whole) and the share of them that must be equal.
 OVERLAP, EQUAL = 13, 0.8
@@ -47,8 +48,9 @@ def seeds(codes: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class Items(NamedTuple):
-    """Benchmark items end to end: ids, words, begin of each item, sorted seeds with their places, and a
-    table of the seeds' first 22 bits."""
+    """Benchmark items end to end: ids, words, begin of each item, sorted seeds with their places, a table
+    of the seeds' first 22 bits, and for each length under ``SPAN`` the sorted hashes of such items with
+    their numbers."""
 
     ids: list[int]
     codes: np.ndarray
@@ -56,6 +58,7 @@ class Items(NamedTuple):
     seeds: np.ndarray
     places: np.ndarray
     table: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, rows: list[tuple[int, bytes | None]]) -> Items:
@@ -66,7 +69,26 @@ class Items(NamedTuple):
         order = np.argsort(keys, kind="stable")
         table = np.zeros(1 << 22, bool)
         table[(keys >> np.uint64(42)).astype(np.int64)] = True
-        return cls([i for i, _ in rows], np.concatenate([*parts, np.zeros(0, np.uint64)]), begins, keys[order], places[order].astype(np.int64), table)
+        codes, sizes, short = np.concatenate([*parts, np.zeros(0, np.uint64)]), np.diff(begins), {}
+        prefix = Prefix(codes)
+        for size in range(1, SPAN):
+            if len(numbers := np.flatnonzero(sizes == size)):
+                hashes = prefix.of(begins[numbers], begins[numbers] + size)
+                by_hash = np.argsort(hashes, kind="stable")
+                short[size] = hashes[by_hash], numbers[by_hash]
+        return cls([i for i, _ in rows], codes, begins, keys[order], places[order].astype(np.int64), table, short)
+
+
+def short_overlaps(codes: np.ndarray, items: Items) -> Iterator[tuple[int, tuple[int, int, int]]]:
+    """The items under ``SPAN`` words that stand in the words as they are, like ``overlaps``."""
+    prefix = Prefix(codes) if items.short else None
+    for size, (hashes, numbers) in items.short.items():
+        at = np.arange(max(len(codes) - size + 1, 0))
+        distinct, first = np.unique(prefix.of(at, at + size), return_index=True)
+        low, high = (np.searchsorted(hashes, distinct, side) for side in ("left", "right"))
+        for i in np.flatnonzero(high > low).tolist():
+            for item in numbers[low[i] : high[i]].tolist():
+                yield item, (size, size, int(first[i]))
 
 
 def overlaps(codes: np.ndarray, items: Items) -> dict[int, tuple[int, int, int]]:
@@ -79,7 +101,7 @@ def overlaps(codes: np.ndarray, items: Items) -> dict[int, tuple[int, int, int]]
             for there in items.places[a:b].tolist():
                 item = int(np.searchsorted(items.begins, there, "right")) - 1
                 diagonals.add((item, place - there + int(items.begins[item])))
-    best: dict[int, tuple[int, int, int]] = {}
+    best: dict[int, tuple[int, int, int]] = dict(short_overlaps(codes, items))
     for item, shift in diagonals:
         text = items.codes[items.begins[item] : items.begins[item + 1]]
         width = min(OVERLAP, len(text))
@@ -97,9 +119,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents overlap: doc_id, item_id, equal_words, compared_words, first_word.
 
     An overlap is ``OVERLAP`` words in a row (a shorter item: all its words) of which a share of ``EQUAL``
-    or more are the same words at the same places. Items under ``SPAN`` words are too short to tell a leak
-    from chance and match nothing, as do null and empty texts. Repeated rows give repeated results; other
-    columns are ignored.
+    or more are the same words at the same places. Items under ``SPAN`` words must be there word for word.
+    Null and empty texts match nothing. Repeated rows give repeated results; other columns are ignored.
 
     The benchmark is sent to the tasks in portions of at most ``PASS_WORDS`` words, one pass over the
     documents for each, so its size never decides whether a task has room for it.
@@ -127,7 +148,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id has no overlap with the benchmark."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking_id")).distinct()
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, shortest: int = SPAN) -> DataFrame:
+    """The rows of ``docs`` whose doc_id has no overlap of ``shortest`` or more words with the benchmark.
+
+    Texts have a few words in common with an item by chance, so an item of one common word would otherwise
+    remove most of them.
+    """
+    leaking = find_leaks(docs, benchmark).where(F.col("compared_words") >= shortest).select(F.col("doc_id").alias("_leaking_id")).distinct()
     return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["_leaking_id"]), "left_anti")

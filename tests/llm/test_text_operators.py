@@ -175,13 +175,24 @@ def test_training_shards(spark, docs, rows):
 
 
 def test_leaks(spark):
-    """Two swapped words are tolerated, four are not; short items match nothing."""
+    """Two swapped words are tolerated, four are not; short items match word for word."""
     item = [f"item{i}" for i in range(13)]
     swapped = lambda *at: " ".join("other" if i in at else w.upper() + "," for i, w in enumerate(item))
-    docs = spark.createDataFrame([(1, "so " + swapped(3, 9)), (2, swapped(1, 4, 8, 11)), (3, None), (4, "a b c")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "so " + swapped(3, 9)), (2, swapped(1, 4, 8, 11)), (3, None), (4, "b A b, c a b c"), (5, "a b")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "a b c"), (9, None)], "item_id long, text string")
-    assert [tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(1, 7, 11, 13, 1)]
-    assert sorted(r.doc_id for r in decontamination.drop_leaking(docs, benchmark).collect()) == [2, 3, 4]
+    assert sorted(tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()) == [(1, 7, 11, 13, 1), (4, 8, 3, 3, 1)]
+    assert sorted(r.doc_id for r in decontamination.drop_leaking(docs, benchmark).collect()) == [2, 3, 4, 5]
+    assert sorted(r.doc_id for r in decontamination.drop_leaking(docs, benchmark, shortest=1).collect()) == [2, 3, 5]
+
+
+@pytest.mark.parametrize("size", range(8, 14))
+def test_leaks_with_any_words_swapped(size):
+    item = [f"item{i}" for i in range(size)]
+    items = decontamination.Items.of([(7, " ".join(item).encode())])
+    for n in range(size // 5 + 1):
+        for at in itertools.combinations(range(size), n):
+            text = " ".join("other" if i in at else w for i, w in enumerate(item))
+            assert decontamination.overlaps(decontamination.word_codes(text.encode()), items) == {0: (size - n, size, 0)}
 
 
 def test_toxicity_of_unseen_spellings(spark):
