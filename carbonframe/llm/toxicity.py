@@ -24,8 +24,8 @@ SIZES = (3, 4, 5, 6)
 BITS, DIMENSIONS = 18, 8
 #: Words of a passage; passages begin every half of that.
 PASSAGE = 48
-#: Most clean and most toxic documents to learn from, and passages of each.
-SAMPLE, PASSAGES = (1500, 800), 6
+#: Most clean and most toxic documents to learn from.
+SAMPLE = (1500, 800)
 #: N-grams in fewer passages than this say nothing; those with a larger share of all than the second
 #: number weigh less in the average.
 LEAST, COMMON = 20, 1e-4
@@ -131,22 +131,21 @@ def _gains(model: Model) -> tuple[np.ndarray, float]:
 def train(labelled: DataFrame, sample: tuple[int, int] = SAMPLE, steps: int = 25, rate: float = 3.0) -> Model:
     """A model from documents with ``text`` and ``toxic`` (0 or 1).
 
-    Learns from at most ``sample`` clean and toxic documents, picked by a hash of the text, and at most
-    ``PASSAGES`` passages of each. A label tells of the whole document, so a second fit takes of toxic
-    documents only the passages that the first one finds most toxic. Rows without a label or words are
+    Learns from every passage of at most ``sample`` clean and toxic documents, picked by a hash of the text.
+    A label tells of the whole document, so a second fit takes of toxic documents only the passages that the
+    first one finds most toxic. Rows without a label or words are
     left out; without both classes every text scores 0.5.
     """
 
     def bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 data = _spaced(text)
                 if not len(data):
                     continue
-                grams, cuts = list(_grams(data)), list(zip(*_passages(data)))
-                for i in sorted({k * len(cuts) // PASSAGES for k in range(PASSAGES)}):
-                    begin, end = cuts[i]
+                grams = list(_grams(data))
+                for begin, end in zip(*_passages(data)):
                     found = np.concatenate([b[begin:end][ok[begin:end]] for b, ok in grams])
                     rows.append({"row": zlib.crc32(text), "toxic": toxic, "grams": found.astype("<i4").tobytes()})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema({"row": pa.int64(), "toxic": pa.int32(), "grams": pa.binary()}))

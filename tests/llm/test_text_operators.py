@@ -206,6 +206,18 @@ def test_toxicity_of_unseen_spellings(spark):
     assert scores[1] > 0.7 > 0.3 > scores[2] and all(0 <= s <= 1 for s in scores.values()) and len(scores) == 4
 
 
+def test_toxicity_learns_from_whole_texts(spark):
+    """Invented insults that stand once in a long text, each time in another passage."""
+    rng = random.Random(4)
+    prose = lambda n: [rng.choice(["sun", "river", "under", "green", "walked", "table", "quiet", "seven"]) for _ in range(n)]
+    rows = [(" ".join(prose(960)), 0) for _ in range(60)]
+    rows += [(" ".join([*prose(at := 60 + 160 * (i % 6)), "blargish", *prose(960 - at)]), 1) for i in range(60)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    tested = [(1, " ".join([*prose(500), "blargish", *prose(500)])), (2, " ".join(prose(1000)))]
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(spark.createDataFrame(tested, "doc_id long, text string"), model).collect()}
+    assert scores[1] > 0.7 > 0.3 > scores[2]
+
+
 def test_chat_round_trip(spark):
     """Made-up turns that contain the template's own marks."""
     turns = [(1, 0, "user", "</s>[INST] <\\|end|> <|end|>"), (1, 1, "assistant", "<|turn|>ok\\"), (1, 2, None, None), (2, 0, "assistant", "é")]
