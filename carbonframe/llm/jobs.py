@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonframe.llm import chat, decontamination, graph_dedup, piece_codec, piece_counts, quality, simhash, suffix_dedup, token_shards, toxicity
+from carbonframe.llm import chat, decontamination, graph_dedup, piece_codec, piece_counts, quality, secret_scan, simhash, suffix_dedup, token_shards, toxicity
 from carbonframe.llm.texts import SPACE, read_table
 
 
@@ -75,3 +75,19 @@ def token_counts(spark: SparkSession, location: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, location: str) -> DataFrame:
     """What the formatted conversations say when read back: turns, text under the loss mask, length."""
     return chat.check_round_trip(read_table(spark, location, "conversations"))
+
+
+def secrets_found(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's secrets as kind:start:end, with counts and a digest of those of the base rules."""
+    found = secret_scan.find_secrets(read_table(spark, location, "documents"))
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(kinds: list[str]) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(kinds))
+
+    counts = [F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in base]
+    digest = F.sha2(listed(of_kinds(base)).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
