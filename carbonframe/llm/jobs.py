@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonframe.llm import chat, decontamination, graph_dedup, piece_codec, piece_counts, quality, secret_scan, simhash, suffix_dedup, token_shards, toxicity
+from carbonframe.llm import chat, decontamination, graph_dedup, phrases, piece_codec, piece_counts, quality, secret_scan, simhash, suffix_dedup, token_shards, toxicity
 from carbonframe.llm.texts import SPACE, read_table
 
 
@@ -91,3 +91,8 @@ def secrets_found(spark: SparkSession, location: str) -> DataFrame:
     counts = [F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in base]
     digest = F.sha2(listed(of_kinds(base)).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def collocations(spark: SparkSession, location: str) -> DataFrame:
+    """Each language's phrases whose words belong together, best first."""
+    return phrases.mine_phrases(read_table(spark, location, "documents"))
