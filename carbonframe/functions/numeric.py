@@ -1,62 +1,54 @@
 """Exact arithmetic for reported figures.
 
-Meter values carry at most three decimals (watt-hours), factors at most six and
-temperatures one, so casting to decimals makes every sum exact and independent
-of row order and partitioning. Rounding is then half away from zero on the
-exact value, and only the final figure becomes a double.
+Inputs are doubles. Before summing they are counted in whole billionths (kWh) or
+millionths (degrees), far finer than meters and stations measure, so every sum is
+exact and independent of row order and partitioning. Rounding is then half away
+from zero on the exact value, and only the final figure becomes a double.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Precision of stored inputs: kWh to the watt-hour, factors to 1e-6 kg/kWh,
-# temperatures and degree-hours to 0.01.
-KWH = DecimalType(18, 3)
-FACTOR = DecimalType(12, 6)
-DEGREES = DecimalType(18, 2)
-# Accumulated kilograms: a kWh sum times a factor, kept at full scale.
-KG = DecimalType(38, 9)
+# Factors to 1e-9 kg/kWh, and single temperatures to 1e-6 degrees.
+FACTOR = DecimalType(14, 9)
+DEGREES = DecimalType(18, 6)
+# Accumulated kilograms: a kWh sum times a factor.
+KG = DecimalType(38, 12)
 # Kilograms narrowed before scaling to tonnes. Spark caps decimals at 38
 # digits and would otherwise cut the product's scale to 6 digits, rounding
 # once before the final rounding (2.8114999 t would become 2.812).
-KG_NARROW = DecimalType(30, 9)
-
-
-def kwh(col: Column | str) -> Column:
-    return F.col(col).cast(KWH) if isinstance(col, str) else col.cast(KWH)
+KG_NARROW = DecimalType(30, 12)
 
 
-def milli(col: Column | str) -> Column:
-    """kWh as whole watt-hours (a long), so sums are exact and run on primitive longs.
+def nano(col: Column | str) -> Column:
+    """A quantity in whole billionths (a long), so sums are exact and run on primitive longs.
 
-    Sums of these stay exact far beyond any portfolio total (9.2e15 kWh) and
-    fail loudly on overflow under ANSI mode.
+    Sums stay exact up to 9.2e9 (9.2 TWh for kWh) per group and fail loudly
+    beyond that under ANSI mode.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.rint(c * 1000.0).cast("long")
+    return F.rint(c * 1e9).cast("long")
 
 
-def centi(col: Column | str) -> Column:
-    """Degrees or degree-hours as whole hundredths (a long)."""
+def micro(col: Column | str) -> Column:
+    """Degrees or degree-hours as whole millionths (a long)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.rint(c * 100.0).cast("long")
-
-
-def from_milli(total: Column) -> Column:
-    """A sum of watt-hours back to exact kWh (decimal with 3 places)."""
-    return total.cast(DecimalType(24, 0)) * F.lit(0.001).cast(DecimalType(4, 3))
+    return F.rint(c * 1e6).cast("long")
 
 
-def from_centi(total: Column) -> Column:
-    """A sum of hundredths back to an exact decimal with 2 places."""
-    return total.cast(DecimalType(24, 0)) * F.lit(0.01).cast(DecimalType(3, 2))
+def from_nano(total: Column) -> Column:
+    """A sum of billionths back to an exact decimal with 9 places."""
+    return (total.cast(DecimalType(19, 0)) * F.lit(Decimal("1e-9")).cast(DecimalType(10, 9))).cast(DecimalType(22, 9))
 
 
-def factor(col: Column | str) -> Column:
-    return F.col(col).cast(FACTOR) if isinstance(col, str) else col.cast(FACTOR)
+def from_micro(total: Column) -> Column:
+    """A sum of millionths back to an exact decimal with 6 places."""
+    return (total.cast(DecimalType(19, 0)) * F.lit(Decimal("1e-6")).cast(DecimalType(7, 6))).cast(DecimalType(18, 6))
 
 
 def degrees(col: Column | str) -> Column:

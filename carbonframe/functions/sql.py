@@ -45,9 +45,9 @@ CREATE OR REPLACE TEMPORARY FUNCTION compute_emissions(
   end_date DATE COMMENT 'Inclusive end date.')
 RETURNS TABLE (scope1_tco2e DOUBLE, scope2_tco2e DOUBLE, total_tco2e DOUBLE, electricity_kwh DOUBLE, gas_kwh DOUBLE)
 COMMENT 'Scope 1, Scope 2 and total tCO2e and kWh of one facility between two dates; zeros without data.'
-RETURN SELECT CAST(round(CAST(coalesce(sum(s1_kg), 0) AS DECIMAL(30,9)) * 0.001BD, 3) AS DOUBLE) AS scope1_tco2e,
-              CAST(round(CAST(coalesce(sum(s2_kg), 0) AS DECIMAL(30,9)) * 0.001BD, 3) AS DOUBLE) AS scope2_tco2e,
-              CAST(round(CAST(coalesce(sum(tot_kg), 0) AS DECIMAL(30,9)) * 0.001BD, 3) AS DOUBLE) AS total_tco2e,
+RETURN SELECT CAST(round(CAST(coalesce(sum(s1_kg), 0) AS DECIMAL(30,12)) * 0.001BD, 3) AS DOUBLE) AS scope1_tco2e,
+              CAST(round(CAST(coalesce(sum(s2_kg), 0) AS DECIMAL(30,12)) * 0.001BD, 3) AS DOUBLE) AS scope2_tco2e,
+              CAST(round(CAST(coalesce(sum(tot_kg), 0) AS DECIMAL(30,12)) * 0.001BD, 3) AS DOUBLE) AS total_tco2e,
               CAST(round(coalesce(sum(pe), 0), 1) AS DOUBLE) AS electricity_kwh,
               CAST(round(coalesce(sum(pg), 0), 1) AS DOUBLE) AS gas_kwh
        FROM cf_facility_days
@@ -71,9 +71,9 @@ CREATE OR REPLACE TEMPORARY FUNCTION query_weather(
 RETURNS TABLE (month DATE, avg_temp_c DOUBLE, heating_degree_hours DOUBLE, cooling_degree_hours DOUBLE)
 COMMENT 'Monthly mean temperature and degree-hours of one facility''s city between two dates.'
 RETURN SELECT trunc(CAST(w.weather_ts AS DATE), 'MM') AS month,
-              CAST(round(sum(CAST(w.temp_c AS DECIMAL(18,2))) / count(w.temp_c), 1) AS DOUBLE) AS avg_temp_c,
-              CAST(round(sum(CAST(w.heating_degree_hours AS DECIMAL(18,2))), 1) AS DOUBLE) AS heating_degree_hours,
-              CAST(round(sum(CAST(w.cooling_degree_hours AS DECIMAL(18,2))), 1) AS DOUBLE) AS cooling_degree_hours
+              CAST(round(sum(CAST(w.temp_c AS DECIMAL(18,6))) / count(w.temp_c), 1) AS DOUBLE) AS avg_temp_c,
+              CAST(round(sum(CAST(w.heating_degree_hours AS DECIMAL(18,6))), 1) AS DOUBLE) AS heating_degree_hours,
+              CAST(round(sum(CAST(w.cooling_degree_hours AS DECIMAL(18,6))), 1) AS DOUBLE) AS cooling_degree_hours
        FROM cf_weather w JOIN cf_facilities f ON f.city = w.city
        WHERE f.facility_id = facility
          AND w.weather_ts >= CAST(start_date AS TIMESTAMP)

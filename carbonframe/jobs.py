@@ -19,6 +19,7 @@ from carbonframe.operators import demand, diagnose, lookup, measure, pricing, qu
 from carbonframe.plans import answers, findings, review
 from carbonframe.session import work_dir
 from carbonframe.sources import sinks
+from carbonframe.sources.monthly_store import MonthlyEmissionsStore, refresh_by_arrival
 from carbonframe.sources.tables import load_tables, table_row_counts as _row_counts, validate_tables
 
 
@@ -89,6 +90,13 @@ def readings_upsert_merge(spark: SparkSession, location: str) -> DataFrame:
     return sinks.read_merge_store(spark, store, r.schema)
 
 
+def monthly_emissions_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """A new store of monthly emissions, fed with the readings of one month of arrival after another."""
+    t = _t(spark, location)
+    store = MonthlyEmissionsStore(spark, work_dir(spark, "monthly-emissions"))
+    return refresh_by_arrival(store, t.energy_readings, t.facilities, t.emission_factors)
+
+
 def reading_quarantine(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     base = work_dir(spark, "quarantine")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.functions.calendar import month_start
-from carbonframe.functions.numeric import from_milli, milli
+from carbonframe.functions.numeric import from_nano, nano
 
 
 def hourly_load(readings: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def hourly_load(readings: DataFrame) -> DataFrame:
     """
     return (
         readings.groupBy("facility_id", "reading_ts")
-        .agg(from_milli(F.sum(milli("electricity_kwh"))).alias("load"))
+        .agg(from_nano(F.sum(nano("electricity_kwh"))).alias("load"))
         .where(F.col("load").isNotNull())
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.functions.calendar import month_start, period_start
-from carbonframe.functions.numeric import centi, degrees, from_centi, from_milli, mean_1dp, milli, round_half_up, tonnes
+from carbonframe.functions.numeric import micro, degrees, from_micro, from_nano, mean_1dp, nano, round_half_up, tonnes
 from carbonframe.operators.pricing import facility_days, priced_sums
 from carbonframe.operators.windows import day_prefix, window_totals
 
@@ -29,8 +29,8 @@ def monthly_energy(readings: DataFrame, facility: str | None = None) -> DataFram
     if facility is not None:
         readings = readings.where(F.col("facility_id") == facility)
     sums = readings.groupBy("facility_id", month_start(F.col("reading_ts")).alias("month")).agg(
-        from_milli(F.sum(milli("electricity_kwh"))).alias("e"),
-        from_milli(F.sum(milli("gas_kwh"))).alias("g"),
+        from_nano(F.sum(nano("electricity_kwh"))).alias("e"),
+        from_nano(F.sum(nano("gas_kwh"))).alias("g"),
         F.count(F.lit(1)).alias("n_readings"),
     )
     return sums.select(
@@ -65,10 +65,10 @@ def degree_hours(weather: DataFrame, heat_base: float = 18.0, cool_base: float =
 def city_month_weather(weather: DataFrame) -> DataFrame:
     """Exact monthly sums per city: temperature sum and count, degree-hour sums."""
     return weather.groupBy("city", month_start(F.col("weather_ts")).alias("month")).agg(
-        from_centi(F.sum(centi("temp_c"))).alias("t_sum"),
+        from_micro(F.sum(micro("temp_c"))).alias("t_sum"),
         F.count("temp_c").alias("t_n"),
-        from_centi(F.sum(centi("heating_degree_hours"))).alias("hdh"),
-        from_centi(F.sum(centi("cooling_degree_hours"))).alias("cdh"),
+        from_micro(F.sum(micro("heating_degree_hours"))).alias("hdh"),
+        from_micro(F.sum(micro("cooling_degree_hours"))).alias("cdh"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("weather_ts").alias("n_hours"),
     )

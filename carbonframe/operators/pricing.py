@@ -15,17 +15,16 @@ the feed and bounded by the time span per site.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from carbonframe.functions.numeric import FACTOR, KG, from_milli, milli
-from carbonframe.functions.sizing import broadcast_if_bounded
+from carbonframe.functions.numeric import FACTOR, KG, from_nano, nano
 
 FUELS = ("electricity", "gas")
 # Sums of kWh are narrowed to this type before pricing so that the product
-# with a factor keeps all nine decimals.
-KWH_SUM = DecimalType(24, 3)
+# with a factor keeps all its decimals.
+KWH_SUM = DecimalType(22, 9)
 
 
 def factor_versions(emission_factors: DataFrame) -> DataFrame:
@@ -70,14 +69,11 @@ def attach_factors(df: DataFrame, facilities: DataFrame, emission_factors: DataF
     """Left-join each row's registration, grid region and both fuel factors.
 
     Adds ``registered``, ``grid_region``, ``elec_factor`` and ``gas_factor``.
-    The factor table holds a few versions per region and fuel; after a row
-    count shows it under the broadcast bound, both fuels join that one
-    broadcast under two aliases, so Spark builds and ships it once. Beyond the
-    bound the joins shuffle on region and fuel and adaptive execution splits a
-    hot region. The facility table grows with the portfolio, so its join
-    strategy is left to Spark's size checks and adaptive execution.
+    The factor table holds a few versions per region and fuel, so Spark's size
+    check broadcasts it, once for both fuels. A table too large for that is
+    shuffled on region and fuel, and adaptive execution splits a hot region.
     """
-    versions = broadcast_if_bounded(factor_versions(emission_factors), emission_factors)
+    versions = factor_versions(emission_factors)
     ef, gf = versions.alias("ef"), versions.alias("gf")
     sites = facilities.select(
         F.col("facility_id").alias("_fid"), F.col("grid_region").alias("_region"), F.lit(True).alias("_registered")
@@ -134,20 +130,21 @@ def reading_emissions(readings: DataFrame, facilities: DataFrame, emission_facto
     )
 
 
-def energy_sums(readings: DataFrame, keys: list) -> DataFrame:
+def energy_sums(readings: DataFrame, keys: list, *more: Column) -> DataFrame:
     """Exact kWh sums per key: all rows, and rows where both fuels are present.
 
     ``e_both`` and ``g_both`` feed the total, which is NULL for a reading with
-    either kWh NULL and is then skipped by the sum.
+    either kWh NULL and is then skipped by the sum. ``more`` are further aggregates.
     """
-    e = milli("electricity_kwh")
-    g = milli("gas_kwh")
+    e = nano("electricity_kwh")
+    g = nano("gas_kwh")
     return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        from_milli(F.sum(e)).alias("e"),
-        from_milli(F.sum(g)).alias("g"),
-        from_milli(F.sum(F.when(F.col("gas_kwh").isNotNull(), e))).alias("e_both"),
-        from_milli(F.sum(F.when(F.col("electricity_kwh").isNotNull(), g))).alias("g_both"),
+        from_nano(F.sum(e)).alias("e"),
+        from_nano(F.sum(g)).alias("g"),
+        from_nano(F.sum(F.when(F.col("gas_kwh").isNotNull(), e))).alias("e_both"),
+        from_nano(F.sum(F.when(F.col("electricity_kwh").isNotNull(), g))).alias("g_both"),
+        *more,
     )
 
 
@@ -177,16 +174,16 @@ def facility_days(readings: DataFrame, facilities: DataFrame, emission_factors:
     grid_region, priced, s1_kg, s2_kg, tot_kg (NULL when unpriced), pe, pg
     (kWh of priced rows) and n_priced.
     """
-    e = milli("electricity_kwh")
-    g = milli("gas_kwh")
+    e = nano("electricity_kwh")
+    g = nano("gas_kwh")
     daily = readings.groupBy("facility_id", F.to_date("reading_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("reading_ts").alias("min_ts"),
         F.max("reading_ts").alias("max_ts"),
-        from_milli(F.sum(e)).alias("e"),
-        from_milli(F.sum(g)).alias("g"),
-        from_milli(F.sum(F.when(F.col("gas_kwh").isNotNull(), e))).alias("e_both"),
-        from_milli(F.sum(F.when(F.col("electricity_kwh").isNotNull(), g))).alias("g_both"),
+        from_nano(F.sum(e)).alias("e"),
+        from_nano(F.sum(g)).alias("g"),
+        from_nano(F.sum(F.when(F.col("gas_kwh").isNotNull(), e))).alias("e_both"),
+        from_nano(F.sum(F.when(F.col("electricity_kwh").isNotNull(), g))).alias("g_both"),
     )
     priced = price_sums(attach_factors(daily, facilities, emission_factors, "day"))
     return priced.select(
@@ -210,10 +207,10 @@ def facility_days(readings: DataFrame, facilities: DataFrame, emission_factors:
 
 
 def priced_sums(
-    readings: DataFrame, facilities: DataFrame, emission_factors: DataFrame, keys: list
+    readings: DataFrame, facilities: DataFrame, emission_factors: DataFrame, keys: list, *more: Column
 ) -> DataFrame:
-    """Priced sums per facility, day and extra ``keys`` (priced rows only)."""
+    """Priced sums per facility, day and extra ``keys`` (priced rows only), with ``more`` aggregates."""
     sums = energy_sums(
-        readings.withColumn("day", F.to_date("reading_ts")), ["facility_id", "day", *keys]
+        readings.withColumn("day", F.to_date("reading_ts")), ["facility_id", "day", *keys], *more
     )
     return price_sums(attach_factors(sums, facilities, emission_factors, "day")).where("priced")

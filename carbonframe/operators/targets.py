@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonframe.functions.calendar import DEFAULT_AS_OF, hours_between, month_index, month_start, ts_lit
-from carbonframe.functions.numeric import exact_tonnes, from_milli, milli, round_half_up, tonnes
+from carbonframe.functions.numeric import exact_tonnes, from_nano, nano, round_half_up, tonnes
 from carbonframe.operators.pricing import facility_days, priced_sums
 
 
@@ -384,7 +384,7 @@ def energy_intensity_ranking(readings: DataFrame, facilities: DataFrame, days: i
     """Trailing-year kWh per square metre, ranked within building type (most intensive first)."""
     _, window = _trailing_readings(readings, days)
     sums = window.groupBy("facility_id").agg(
-        from_milli(F.sum(milli("electricity_kwh"))).alias("e"), from_milli(F.sum(milli("gas_kwh"))).alias("g")
+        from_nano(F.sum(nano("electricity_kwh"))).alias("e"), from_nano(F.sum(nano("gas_kwh"))).alias("g")
     )
     sites = facilities.where(F.col("floor_area_sqm") > 0).select("facility_id", "type", "floor_area_sqm")
     j = sites.join(sums, "facility_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.functions.calendar import hours_between, month_start
-from carbonframe.functions.numeric import from_milli, milli, round_half_up
+from carbonframe.functions.numeric import from_nano, nano, round_half_up
 
 
 def _versioned_writer(sink: str):
@@ -47,8 +47,8 @@ def read_versioned(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame
 def monthly_energy_state(stream: DataFrame) -> DataFrame:
     """Exact running sums per facility and UTC month."""
     return stream.groupBy("facility_id", month_start(F.col("reading_ts")).alias("month")).agg(
-        from_milli(F.sum(milli("electricity_kwh"))).alias("e"),
-        from_milli(F.sum(milli("gas_kwh"))).alias("g"),
+        from_nano(F.sum(nano("electricity_kwh"))).alias("e"),
+        from_nano(F.sum(nano("gas_kwh"))).alias("g"),
         F.count(F.lit(1)).alias("n"),
     )
 
@@ -88,7 +88,7 @@ def daily_load_state(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
     return (
         stream.withWatermark("reading_ts", lateness)
         .groupBy(F.window("reading_ts", "1 day").alias("w"), "facility_id")
-        .agg(from_milli(F.sum(milli("electricity_kwh"))).alias("e"), from_milli(F.sum(milli("gas_kwh"))).alias("g"), F.count(F.lit(1)).alias("n"))
+        .agg(from_nano(F.sum(nano("electricity_kwh"))).alias("e"), from_nano(F.sum(nano("gas_kwh"))).alias("g"), F.count(F.lit(1)).alias("n"))
         .select(F.to_date(F.col("w.start")).alias("day"), "facility_id", "e", "g", "n")
     )
 

@@ -73,12 +73,10 @@ def test_overlapping_factor_versions_fail(spark):
         pricing.reading_emissions(r, fac(spark), bad).collect()
 
 
-@pytest.mark.parametrize("bound", [100_000, 0])
-def test_overlap_in_an_unused_region_still_fails(spark, monkeypatch, bound):
-    from carbonframe.functions import sizing
-
-    # Bound 0 takes the shuffle join instead of the broadcast.
-    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", bound)
+@pytest.mark.parametrize("threshold", ["10g", "-1"])
+def test_overlap_in_an_unused_region_still_fails(spark, threshold):
+    """With the factors broadcast and, beyond the threshold, shuffled."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     r = readings(spark, [(T(2025, 1, 1), "S1", 1.0, 1.0, "meter", 1)])
     bad = factors(
         spark,
@@ -89,8 +87,11 @@ def test_overlap_in_an_unused_region_still_fails(spark, monkeypatch, bound):
             ("R2", "gas", 0.19, D(2025, 1, 1), D(2099, 12, 31), "t"),
         ],
     )
-    with pytest.raises(Exception, match="overlap"):
-        pricing.reading_emissions(r, fac(spark), bad).collect()
+    try:
+        with pytest.raises(Exception, match="overlap"):
+            pricing.reading_emissions(r, fac(spark), bad).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_versions_price_each_reading_once(spark):
@@ -275,3 +276,11 @@ def test_target_trajectory_counts_months_and_waits_for_a_full_year(spark):
     june = got[D(2025, 6, 1)]
     assert june["months_covered"] == 12 and june["trailing_12mo_tco2e"] == 2.6
     assert june["on_track"] is False and june["gap_pp"] == pytest.approx(1.0)
+
+
+def test_fine_readings_are_summed_before_rounding(spark):
+    """A thousand readings of 0.4 Wh are 0.4 kWh, whatever the partitions."""
+    r = readings(spark, [(T(2025, 3, 1) + dt.timedelta(hours=i % 700), "S1", 0.0004, 0.0004, "meter", i) for i in range(1000)])
+    for parts in (1, 7):
+        got = measure.monthly_energy(r.repartition(parts)).first()
+        assert got["electricity_kwh"] == 0.4 and got["gas_kwh"] == 0.4

@@ -59,15 +59,10 @@ def test_only_needed_columns_are_read(spark, sf001):
     assert schemas and all("received_ts" not in s and "meter_id" not in s for s in schemas)
 
 
-def test_factor_join_beyond_the_broadcast_bound_shuffles_and_agrees(spark, sf001, monkeypatch):
-    from carbonframe.functions import sizing
-
+def test_factor_join_beyond_the_broadcast_bound_shuffles_and_agrees(spark, sf001):
     small = jobs.period_emissions(spark, sf001)
     assert "BroadcastExchange" in _plan(small)
     expected = sorted(small.collect())
-    # With a bound of zero rows the factor table is treated as too large to
-    # ship; the joins then shuffle on region and fuel.
-    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         large = jobs.period_emissions(spark, sf001)

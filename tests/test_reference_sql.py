@@ -16,7 +16,9 @@ STREAM_QUERIES = {
     "stream_daily_portfolio_load",
     "stream_stale_feed_alerts",
 }
-CASES = sorted(n for n in all_reference_sql() if n not in STREAM_QUERIES)
+# Compared in its own module, with fewer batches than the job's.
+BATCHED = {"monthly_emissions_refresh"}
+CASES = sorted(n for n in all_reference_sql() if n not in STREAM_QUERIES | BATCHED)
 
 
 def job_for(name: str):
