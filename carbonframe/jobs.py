@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions import json_export, sql
 from carbonframe.functions.calendar import DEFAULT_AS_OF
-from carbonframe.operators import demand, diagnose, lookup, measure, pricing, quality, targets, weather_model
+from carbonframe.operators import annual, audit, demand, diagnose, lookup, measure, outlook, pricing, quality, site_series, targets, weather_model
+from carbonframe.operators.fault_dates import fault_dates as _fault_dates
 from carbonframe.plans import answers, findings, review
 from carbonframe.session import work_dir
 from carbonframe.sources import sinks
@@ -187,6 +188,35 @@ def baseline_emissions(spark: SparkSession, location: str) -> DataFrame:
     return measure.baseline_emissions(t.energy_readings, t.facilities, t.emission_factors)
 
 
+def requested_site_series(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return site_series.requested_site_series(t.window_requests, t.energy_readings, t.weather, t.facilities)
+
+
+# Annual reports and audit --------------------------------------------------
+
+
+def annual_esg_report(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return annual.annual_esg_report(t.energy_readings, t.facilities, t.emission_factors)
+
+
+def emissions_change_drivers(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return annual.emissions_change_drivers(t.energy_readings, t.facilities, t.emission_factors)
+
+
+def audited_emissions_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """Writes the audited readings, the rejected ones and the ledger; returns the ledger."""
+    t = _t(spark, location)
+    return audit.write_ledger(t.energy_readings, t.facilities, t.emission_factors, work_dir(spark, "ledger"))
+
+
+def emissions_restatements(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return audit.emissions_restatements(t.energy_readings, t.facilities, t.emission_factors)
+
+
 # Targets -------------------------------------------------------------------
 
 
@@ -243,6 +273,16 @@ def energy_intensity_ranking(spark: SparkSession, location: str) -> DataFrame:
     return targets.energy_intensity_ranking(t.energy_readings, t.facilities)
 
 
+def emissions_forecast(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return outlook.emissions_forecast(t.energy_readings, t.facilities, t.emission_factors, t.targets)
+
+
+def weather_adjusted_baseline(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return outlook.weather_adjusted_baseline(t.energy_readings, t.weather, t.facilities, t.emission_factors, t.targets)
+
+
 # Diagnosis -----------------------------------------------------------------
 
 
@@ -267,6 +307,11 @@ def anomaly_episodes(spark: SparkSession, location: str) -> DataFrame:
     return findings.diagnosis(_t(spark, location))["episodes"]
 
 
+def fault_dates(spark: SparkSession, location: str) -> DataFrame:
+    readings = _t(spark, location).energy_readings
+    return _fault_dates(readings, diagnose.anomaly_episodes(diagnose.energy_yoy(readings)))
+
+
 def weather_check(spark: SparkSession, location: str) -> DataFrame:
     return findings.diagnosis(_t(spark, location))["checks"]
 

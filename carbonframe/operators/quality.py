@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonframe.functions.calendar import DEFAULT_AS_OF, as_date, date_lit, hours_between, month_start, ts_lit
@@ -258,25 +258,28 @@ def source_rank(col: str = "source"):
     return expr
 
 
-def reading_dedup_latest(readings: DataFrame) -> DataFrame:
-    """One current reading per meter and hour.
+def pick_latest(among: Column | None = None) -> Column:
+    """An aggregate that picks the row that counts of a meter's rows for one hour, ``among`` those it admits.
 
-    The row kept has the latest received_ts, then the best source, then larger
-    electricity and gas (NULLs last); what still ties is identical. This is a
-    ``max`` over a struct, so Spark combines map-side before shuffling on the
-    key, and a hot site never lands in one task.
+    It has the latest received_ts, then the best source, then larger electricity
+    and gas (NULLs last); what still ties is identical. This is a ``max`` over a
+    struct, so Spark combines map-side before shuffling on the key, and a hot
+    site never lands in one task.
     """
-    pick = F.max(
-        F.struct(
-            F.col("received_ts").alias("received_ts"),
-            source_rank().alias("_rank"),
-            F.col("electricity_kwh").alias("electricity_kwh"),
-            F.col("gas_kwh").alias("gas_kwh"),
-            F.col("source").alias("source"),
-            F.col("facility_id").alias("facility_id"),
-        )
-    ).alias("_best")
-    best = readings.groupBy("meter_id", "reading_ts").agg(pick)
+    row = F.struct(
+        F.col("received_ts").alias("received_ts"),
+        source_rank().alias("_rank"),
+        F.col("electricity_kwh").alias("electricity_kwh"),
+        F.col("gas_kwh").alias("gas_kwh"),
+        F.col("source").alias("source"),
+        F.col("facility_id").alias("facility_id"),
+    )
+    return F.max(row if among is None else F.when(among, row))
+
+
+def reading_dedup_latest(readings: DataFrame) -> DataFrame:
+    """One current reading per meter and hour, by ``pick_latest``."""
+    best = readings.groupBy("meter_id", "reading_ts").agg(pick_latest().alias("_best"))
     return best.select(
         "reading_ts",
         F.col("_best.facility_id").alias("facility_id"),
