@@ -449,7 +449,7 @@ def analyst_findings(spark: SparkSession, location: str) -> DataFrame:
 def facility_report(spark: SparkSession, location: str) -> DataFrame:
     """One draft report per facility over the latest full calendar year."""
     t = _t(spark, location)
-    year = findings.DEFAULT_AS_OF.year - 1
+    year = annual.latest_full_year(t.energy_readings) or DEFAULT_AS_OF.year - 1
     window = dt.date(year, 1, 1), dt.date(year, 12, 31)
     return findings.facility_report(
         findings.accountant_findings(t, *window), findings.analyst_findings(t, *window), t.facilities
