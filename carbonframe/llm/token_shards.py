@@ -25,7 +25,7 @@ from carbonframe.session import work_dir
 #: How the tokenizer splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that are encoded together.
-PORTION = 1 << 24
+PORTION = 1 << 21
 #: Shards of one range of the training order, which one task writes.
 TASK_SHARDS = 64
 
