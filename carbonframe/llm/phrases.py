@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,18 +44,41 @@ TRIE_PHRASES, TRIE_BYTES = 400_000, 1 << 26
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+class Words(NamedTuple):
+    """Words in a row: their numbers in ``listed`` (equal words may have several), and where each starts."""
+
+    number: np.ndarray
+    listed: list[bytes]
+    text: bytes
+    start: np.ndarray
+
+    @classmethod
+    def of(cls, text: bytes) -> Words:
+        """The words of ``text``, which spaces and tabs part."""
+        codes = np.frombuffer(text, np.uint8)
+        inside = (codes != 32) & (codes != 9)
+        start = np.append(np.flatnonzero(inside & ~np.append(False, inside[:-1])), len(text)).astype(np.int32)
+        # Arrow numbers the words with the spaces behind them, so that they need not be cut out one by one.
+        words = pa.Array.from_buffers(pa.binary(), len(start) - 1, [None, pa.py_buffer(start), pa.py_buffer(text)]).dictionary_encode()
+        return cls(words.indices.to_numpy(), [word.rstrip(b" \t") for word in words.dictionary.to_pylist()], text, start)
+
+    def phrase(self, at: int, length: int) -> bytes:
+        """``length`` words from the one numbered ``at``, with single spaces."""
+        return b" ".join(self.text[self.start[at] : self.start[at + length]].split())
+
+
+def word_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
     """The texts' words in lower case, by language and in pieces, with ``BREAK`` where no phrase may pass."""
     held: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
 
-    def split(lang: str) -> Iterator[tuple[str, list[bytes]]]:
+    def split(lang: str) -> Iterator[tuple[str, Words]]:
         joined = BREAK.join(held.pop(lang)).lower().translate(_BREAKS)
         start = 0
         while start < len(joined):
             end = joined.find(BREAK, start + PIECE)
             end = len(joined) if end < 0 else end
-            yield lang, joined[start:end].replace(BREAK, b" \xff ").split()
+            yield lang, Words.of(joined[start:end].replace(BREAK, b" \xff "))
             start = end
 
     for batch in batches:
@@ -68,25 +92,15 @@ def word_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[by
         yield from split(lang)
 
 
-class _Hashes(dict):
-    """Remembers the hashes of words; ``BREAK`` has 0."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = 0 if word == BREAK else xxhash.xxh3_64_intdigest(word) | 1
-        return value
-
-
-def phrase_keys(lang: str, words: list[bytes], hashes: _Hashes, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def phrase_keys(lang: str, words: Words, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``longest``, where phrases start and their hashes."""
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    hashes = np.array([0 if word == BREAK else xxhash.xxh3_64_intdigest(word) | 1 for word in words.listed], np.uint64)
+    codes = np.append(hashes[words.number], np.zeros(longest, np.uint64))
     start = np.flatnonzero(codes)
     key = mix(codes[start] + np.uint64(xxhash.xxh3_64_intdigest(lang.encode())))
     found = [(start, key)]
-    padded = np.append(codes, np.zeros(longest, np.uint64))
     for length in range(1, longest):
-        following = padded[start + length]
+        following = codes[start + length]
         whole = following != 0
         start, key = start[whole], mix(key[whole] * _STEP + following[whole])
         found.append((start, key))
@@ -98,14 +112,20 @@ def _buckets(keys: np.ndarray, parts: int) -> np.ndarray:
     return (keys >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def frequent_buckets(texts: DataFrame, parts: int, least: int, longest: int) -> DataFrame:
     """The buckets with at least ``least`` phrases: part, places (an array of 4-byte numbers) and n."""
     kind = np.min_scalar_type(least)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
         for lang, words in word_lists(batches):
-            keys = np.concatenate([key for _, key in phrase_keys(lang, words, hashes, longest)])
+            keys = np.concatenate([key for _, key in phrase_keys(lang, words, longest)])
             buckets, n = np.unique(_buckets(keys, parts), return_counts=True)
             ends = np.searchsorted(buckets, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
             places, n = buckets.astype(np.uint32), np.minimum(n, least).astype(kind)
@@ -131,19 +151,17 @@ def list_candidates(texts: DataFrame, buckets: DataFrame, parts: int, longest: i
         known = spark.sparkContext.broadcast(np.sort(np.concatenate(places)))
 
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes, listed = _Hashes(), set()
+            listed = np.zeros(0, np.uint64)
             for lang, words in word_lists(batches):
                 phrases = []
-                for length, (start, keys) in enumerate(phrase_keys(lang, words, hashes, longest), 1):
-                    distinct, at = np.unique(keys, return_index=True)
-                    bucket = _buckets(distinct, parts)
-                    met = known.value[np.minimum(np.searchsorted(known.value, bucket), len(known.value) - 1)] == bucket
-                    for key, i in zip(distinct[met].tolist(), start[at[met]].tolist()):
-                        if key not in listed:
-                            listed.add(key)
-                            phrases.append(b" ".join(words[i : i + length]))
-                if len(listed) > 1_000_000:
-                    listed.clear()
+                for length, (start, keys) in enumerate(phrase_keys(lang, words, longest), 1):
+                    new = np.unique(keys)
+                    new = new[_among(_buckets(new, parts), known.value)]
+                    new = new[~_among(new, listed)]
+                    met = _among(keys, new)
+                    at = np.unique(keys[met], return_index=True)[1]
+                    phrases += [words.phrase(i, length) for i in start[met][at].tolist()]
+                    listed = np.sort(np.concatenate([listed[: KEYS // 4], new]))
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary())], names=["lang", "phrase"])
 
         texts.mapInArrow(find, "lang string, phrase binary").write.mode("append").parquet(folder)
@@ -179,10 +197,10 @@ class Trie:
     def n(self) -> int:
         return int(self.phrase.max(initial=-1)) + 1
 
-    def count(self, words: list[bytes], longest: int) -> np.ndarray:
+    def count(self, words: Words, longest: int) -> np.ndarray:
         """How often each phrase occurs in ``words``."""
-        ids = np.full(len(words) + longest, -1, np.int32)
-        ids[: len(words)] = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int32, len(words))
+        known = np.fromiter(map(self.ids.get, words.listed, repeat(-1)), np.int32, len(words.listed))
+        ids = np.append(known[words.number], np.full(longest, -1, np.int32))
         at = np.flatnonzero(ids >= 0)
         state, total = np.zeros(len(at), np.int32), np.zeros(self.n, np.int64)
         for length in range(longest):

@@ -81,7 +81,7 @@ def test_trie_counts_phrases():
     text = [rng.choice(words[: rng.choice([5, 50, 700])]) for _ in range(20_000)]
     listed = sorted({b" ".join(text[i : i + rng.randint(1, 3)]) for i in range(0, 20_000, 2)})
     wanted = Counter(b" ".join(text[i : i + k]) for k in (1, 2, 3) for i in range(len(text) - k + 1))
-    assert np.array_equal(phrases.build_trie(listed).count(text, 3), [wanted[p] for p in listed])
+    assert np.array_equal(phrases.build_trie(listed).count(phrases.Words.of(b" ".join(text)), 3), [wanted[p] for p in listed])
 
 
 def test_empty_table(spark):
