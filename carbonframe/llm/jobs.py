@@ -23,7 +23,7 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     docs = read_table(spark, location, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, location, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(toxicity.pick_examples(docs, labels))
     scores = toxicity.score_documents(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

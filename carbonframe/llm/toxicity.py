@@ -7,7 +7,6 @@ insult counts the same in a note and in a book.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -81,26 +80,54 @@ def score(text: bytes | None, gains: np.ndarray, bias: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(mean.max() + bias, -50, 50))))
 
 
-def _fit(bags: list[np.ndarray], labels: np.ndarray, steps: int, rate: float) -> Model:
-    """Embeddings and softmax trained together on the mean vectors of the bags.
+class _Passages(NamedTuple):
+    """Passages to learn from. Each consists of two halves in a row, which it shares with its neighbours.
+
+    ``grams`` has the n-grams of all halves in order, ``sizes`` their number in each half, and ``first`` the
+    first half of each passage.
+    """
+
+    grams: np.ndarray
+    sizes: np.ndarray
+    first: np.ndarray
+
+    def bags(self) -> Iterator[np.ndarray]:
+        """The n-grams of each passage."""
+        ends = np.cumsum(self.sizes)
+        starts = ends - self.sizes
+        return (self.grams[starts[i] : ends[i + 1]] for i in self.first)
+
+    def of_halves(self, halves: np.ndarray) -> np.ndarray:
+        """For each passage, the sum of its two halves' values."""
+        return halves[self.first] + halves[self.first + 1]
+
+    def to_halves(self, values: np.ndarray) -> np.ndarray:
+        """For each half, the sum over the passages it is part of."""
+        return np.bincount(self.first, values, len(self.sizes)) + np.bincount(self.first + 1, values, len(self.sizes))
+
+
+def _fit(passages: _Passages, labels: np.ndarray, steps: int, rate: float) -> Model:
+    """Embeddings and softmax trained together on the mean vectors of the passages.
 
     Steps follow Adam, but hardly grow for rarely used n-grams, which keeps it from learning single
     texts by heart. Embeddings start at zero, so n-grams that were never seen add nothing.
     """
-    sizes = np.array([len(x) for x in bags])
-    uses, passages = np.zeros((2, 1 << BITS), np.int64)
-    for bag in bags:
-        np.add.at(uses, bag, 1)
-        passages[np.unique(bag)] += 1
-    names = np.flatnonzero(passages >= min(LEAST, len(bags) // 50 + 1))
+    sizes = passages.of_halves(passages.sizes)
+    uses, known = np.zeros((2, 1 << BITS), np.int64)
+    for bag in passages.bags():
+        found, n = np.unique(bag, return_counts=True)
+        uses[found] += n
+        known[found] += 1
+    names = np.flatnonzero(known >= min(LEAST, len(labels) // 50 + 1))
     common = COMMON / (COMMON + uses[names] / max(sizes.sum(), 1))
     number = np.full(1 << BITS, -1, np.int32)
     number[names] = np.arange(len(names))
-    parts = []  # passages and n-grams, some bags at a time, which keeps the driver's arrays short
-    for begin in range(0, len(bags), 1000):
-        owner = np.repeat(np.arange(begin, min(begin + 1000, len(bags)), dtype=np.int32), sizes[begin : begin + 1000])
-        place = number[np.concatenate(bags[begin : begin + 1000])]
-        parts.append((owner[place >= 0], place[place >= 0]))
+    parts, ends = [], np.append(0, np.cumsum(passages.sizes))  # some halves at a time, which keeps the driver's arrays short
+    for begin in range(0, len(passages.sizes), 2000):
+        held = passages.sizes[begin : begin + 2000]
+        place = number[passages.grams[ends[begin] : ends[begin + len(held)]]]
+        owner = np.repeat(np.arange(len(held)), held)[place >= 0]
+        parts.append((slice(begin, begin + len(held)), np.bincount(owner, minlength=len(held)), place[place >= 0]))
     share = 1 / np.maximum(sizes, 1)
     weight = np.where(labels == 1, 0.3 / labels.sum(), 0.7 / (1 - labels).sum())
     values = [np.zeros((len(names), DIMENSIONS)), np.random.default_rng(0).normal(0, 0.7, (DIMENSIONS, 2)), np.zeros(2)]
@@ -109,9 +136,11 @@ def _fit(bags: list[np.ndarray], labels: np.ndarray, steps: int, rate: float) ->
         vectors, weights, bias = values
         turn = np.array([-1.0, 1.0])  # of two classes one's gain is the other's loss
         gain = common * (vectors @ (weights @ turn))
-        logit = sum(np.bincount(owner, gain[place], len(bags)) for owner, place in parts) * share + bias @ turn
+        halves = [np.bincount(np.repeat(np.arange(len(n)), n), gain[place], len(n)) for _, n, place in parts]
+        logit = passages.of_halves(np.concatenate(halves)) * share + bias @ turn
         error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - labels) * weight
-        pull = sum(np.bincount(place, (error * share)[owner], len(names)) for owner, place in parts) * common
+        blame = passages.to_halves(error * share)
+        pull = sum(np.bincount(place, np.repeat(blame[where], n), len(names)) for where, n, place in parts) * common
         slopes = [np.outer(pull, weights @ turn), np.outer(vectors.T @ pull, turn), error.sum() * turn]
         for i, slope in enumerate(slopes):
             first[i] += 0.1 * (slope - first[i])
@@ -128,6 +157,19 @@ def _gains(model: Model) -> tuple[np.ndarray, float]:
     return (model.embeddings @ (model.weights[:, 1] - model.weights[:, 0])).astype(np.float32), float(model.bias[1] - model.bias[0])
 
 
+def pick_examples(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> DataFrame:
+    """``text`` and ``toxic`` of the documents that ``train`` would pick of ``docs`` (doc_id, text) with ``labels``
+    (doc_id, toxic).
+
+    Only ids and hashes meet the labels. The picked ids, at most as many as ``sample`` says, are then broadcast
+    to the texts, so that no text is shuffled.
+    """
+    marks = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("_mark")).join(labels.select("doc_id", "toxic"), "doc_id")
+    toxic, clean = (marks.where(F.col("toxic") == k).orderBy("_mark").limit(sample[k]) for k in (1, 0))
+    picked = toxic.unionByName(clean).select("doc_id", "toxic").distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
+
+
 def train(labelled: DataFrame, sample: tuple[int, int] = SAMPLE, steps: int = 25, rate: float = 3.0) -> Model:
     """A model from documents with ``text`` and ``toxic`` (0 or 1).
 
@@ -137,7 +179,7 @@ def train(labelled: DataFrame, sample: tuple[int, int] = SAMPLE, steps: int = 25
     left out; without both classes every text scores 0.5.
     """
 
-    def bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def halves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             rows = []
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
@@ -145,25 +187,35 @@ def train(labelled: DataFrame, sample: tuple[int, int] = SAMPLE, steps: int = 25
                 if not len(data):
                     continue
                 grams = list(_grams(data))
-                for begin, end in zip(*_passages(data)):
-                    found = np.concatenate([b[begin:end][ok[begin:end]] for b, ok in grams])
-                    rows.append({"row": zlib.crc32(text), "toxic": toxic, "grams": found.astype("<i4").tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema({"row": pa.int64(), "toxic": pa.int32(), "grams": pa.binary()}))
+                begin, end = _passages(data)
+                spaces = np.flatnonzero(data == 32)
+                cuts = [*begin, spaces[min(len(begin) * PASSAGE // 2, len(spaces) - 1)], end[-1]]
+                found = [np.concatenate([b[i:j][ok[i:j]] for b, ok in grams]) for i, j in zip(cuts, cuts[1:])]
+                rows.append({"toxic": toxic, "sizes": [len(x) for x in found], "grams": np.concatenate(found).astype("<i4").tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema({"toxic": pa.int32(), "sizes": pa.list_(pa.int32()), "grams": pa.binary()}))
 
     rows = labelled.select(F.col("text").cast("string").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    picked = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(sample[k]) for k in (0, 1)]
-    found = [x for part in picked for x in part.mapInArrow(bags, "row long, toxic int, grams binary").collect()]
-    labels = np.array([x["toxic"] for x in found])
-    if len(set(labels.tolist())) < 2:
+    toxic, sizes, grams = [], [], []
+    for k in (0, 1):
+        picked = rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(sample[k])
+        for row in picked.mapInArrow(halves, "toxic int, sizes array<int>, grams binary").toLocalIterator():
+            toxic.append(row["toxic"])
+            sizes.append(row["sizes"])
+            grams.append(np.frombuffer(row["grams"], "<i4"))
+    if len(set(toxic)) < 2:
         return Model(np.zeros((1 << BITS, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.zeros(2))
-    grams = [np.frombuffer(x["grams"], "<i4") for x in found]
-    gains, bias = _gains(_fit(grams, labels, steps, rate))
-    logits = np.array([gains[g].mean() if len(g) else 0 for g in grams]) + bias
-    best: dict[int, float] = {}
-    for x, logit in zip(found, logits):
-        best[x["row"]] = max(best.get(x["row"], -np.inf), logit)
-    keep = [i for i, x in enumerate(found) if not x["toxic"] or logits[i] >= best[x["row"]]]
-    return _fit([grams[i] for i in keep], labels[keep], steps, rate)
+    # A text of n passages has n + 1 halves, and its last half begins no passage.
+    count = np.array([len(x) for x in sizes])
+    text = np.repeat(np.arange(len(count)), count - 1)
+    every = _Passages(np.concatenate(grams), np.concatenate(sizes), np.arange(len(text)) + text)
+    del grams
+    labels = np.array(toxic)[text]
+    gains, bias = _gains(_fit(every, labels, steps, rate))
+    logits = np.array([gains[bag].mean() if len(bag) else 0 for bag in every.bags()]) + bias
+    best = np.full(len(count), -np.inf)
+    np.maximum.at(best, text, logits)
+    keep = (labels == 0) | (logits >= best[text])
+    return _fit(every._replace(first=every.first[keep]), labels[keep], steps, rate)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:

@@ -241,3 +241,14 @@ def test_empty_tables(spark, docs):
         piece_counts.count_tokens(none, []), token_shards.training_shards(spark, none, [b"a"]),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_picked_examples_are_those_that_training_takes(spark):
+    """Made-up texts; a sample of both classes, rows without a label or an id left out."""
+    texts = spark.createDataFrame([(i if i else None, f"text {i % 40}", 1) for i in range(60)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, toxic int")
+    got = sorted(map(tuple, toxicity.pick_examples(texts, labels, (5, 4)).collect()))
+    known = [(xxhash.xxh64(f"text {i % 40}".encode(), 42).intdigest(), f"text {i % 40}", i % 2) for i in range(1, 50)]
+    signed = [(h - (1 << 64) if h >> 63 else h, text, toxic) for h, text, toxic in known]
+    wanted = [row[1:] for k, n in ((0, 5), (1, 4)) for row in sorted(r for r in signed if r[2] == k)[:n]]
+    assert got == sorted(wanted)
