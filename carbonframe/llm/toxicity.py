@@ -195,20 +195,19 @@ def train(labelled: DataFrame, sample: tuple[int, int] = SAMPLE, steps: int = 25
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema({"toxic": pa.int32(), "sizes": pa.list_(pa.int32()), "grams": pa.binary()}))
 
     rows = labelled.select(F.col("text").cast("string").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    toxic, sizes, grams = [], [], []
+    toxic, sizes, grams = [], [], bytearray()
     for k in (0, 1):
         picked = rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(sample[k])
         for row in picked.mapInArrow(halves, "toxic int, sizes array<int>, grams binary").toLocalIterator():
             toxic.append(row["toxic"])
             sizes.append(row["sizes"])
-            grams.append(np.frombuffer(row["grams"], "<i4"))
+            grams += row["grams"]
     if len(set(toxic)) < 2:
         return Model(np.zeros((1 << BITS, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.zeros(2))
     # A text of n passages has n + 1 halves, and its last half begins no passage.
     count = np.array([len(x) for x in sizes])
     text = np.repeat(np.arange(len(count)), count - 1)
-    every = _Passages(np.concatenate(grams), np.concatenate(sizes), np.arange(len(text)) + text)
-    del grams
+    every = _Passages(np.frombuffer(grams, "<i4"), np.concatenate(sizes), np.arange(len(text)) + text)
     labels = np.array(toxic)[text]
     gains, bias = _gains(_fit(every, labels, steps, rate))
     logits = np.array([gains[bag].mean() if len(bag) else 0 for bag in every.bags()]) + bias
