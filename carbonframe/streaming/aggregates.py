@@ -1,6 +1,7 @@
 """Incremental aggregates over the arriving feed.
 
-Each query keeps its groups in Spark's state store (checkpointed) and emits
+The daily portfolio load is appended once per day, when the watermark closes the day; ``end_stream`` closes
+what is still open when a feed ends. Every other query keeps its groups in Spark's state store (checkpointed) and emits
 the groups a micro-batch changed (``update`` mode). ``foreachBatch`` writes
 them under ``<sink>/batch_id=<n>``, overwriting that folder, so a batch that
 is replayed after a restart replaces its own output instead of adding to it.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carbonframe import schemas
 from carbonframe.functions.calendar import hours_between, month_start
 from carbonframe.functions.numeric import from_nano, nano, round_half_up
 
@@ -44,23 +46,33 @@ def read_versioned(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def monthly_energy_state(stream: DataFrame) -> DataFrame:
-    """Exact running sums per facility and UTC month."""
-    return stream.groupBy("facility_id", month_start(F.col("reading_ts")).alias("month")).agg(
-        from_nano(F.sum(nano("electricity_kwh"))).alias("e"),
-        from_nano(F.sum(nano("gas_kwh"))).alias("g"),
-        F.count(F.lit(1)).alias("n"),
+def site_day_state(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
+    """Exact sums and row counts per UTC day and facility.
+
+    State holds the days of the last ``lateness`` only; rows that come later than that are dropped.
+    """
+    return (
+        stream.withWatermark("reading_ts", lateness)
+        .groupBy(F.window("reading_ts", "1 day").alias("w"), "facility_id")
+        .agg(from_nano(F.sum(nano("electricity_kwh"))).alias("e"), from_nano(F.sum(nano("gas_kwh"))).alias("g"), F.count(F.lit(1)).alias("n"))
     )
 
 
+def monthly_energy_state(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
+    """Running sums per facility and UTC day, which ``read_monthly_energy`` adds up to months.
+
+    Days rather than months, because a watermark can only expire windows of equal length.
+    """
+    return site_day_state(stream, lateness).select(F.to_date("w.start").alias("day"), "facility_id", "e", "g", "n")
+
+
 def read_monthly_energy(spark: SparkSession, sink: str) -> DataFrame:
-    cur = read_versioned(spark, sink, ["facility_id", "month"])
-    return cur.select(
-        "facility_id",
-        "month",
-        round_half_up(F.col("e"), 1).alias("electricity_kwh"),
-        round_half_up(F.col("g"), 1).alias("gas_kwh"),
-        F.col("n").cast("bigint").alias("n_readings"),
+    """Energy and readings per facility and UTC month, as far as the stream has come."""
+    days = read_versioned(spark, sink, ["day", "facility_id"])
+    return days.groupBy("facility_id", month_start(F.col("day")).alias("month")).agg(
+        round_half_up(F.sum("e"), 1).alias("electricity_kwh"),
+        round_half_up(F.sum("g"), 1).alias("gas_kwh"),
+        F.sum("n").cast("bigint").alias("n_readings"),
     )
 
 
@@ -79,28 +91,38 @@ def read_stale_alerts(spark: SparkSession, sink: str, max_lag_hours: float = 48)
     return cur.select("facility_id", "last_ts", lag.alias("lag_hours"), (lag > max_lag_hours).alias("is_stale"))
 
 
-def daily_load_state(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
-    """Per one-day event-time window and facility: energy sums and rows.
+def daily_load(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
+    """Per UTC day: energy, rows and facilities of the whole portfolio, for a sink in append mode.
 
-    The watermark bounds state to windows of the last ``lateness``; rows
-    within it update their window.
+    Rows are summed per facility first, so that a day's facilities are counted without keeping a list of them.
     """
-    return (
-        stream.withWatermark("reading_ts", lateness)
-        .groupBy(F.window("reading_ts", "1 day").alias("w"), "facility_id")
-        .agg(from_nano(F.sum(nano("electricity_kwh"))).alias("e"), from_nano(F.sum(nano("gas_kwh"))).alias("g"), F.count(F.lit(1)).alias("n"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "facility_id", "e", "g", "n")
-    )
-
-
-def read_daily_load(spark: SparkSession, sink: str) -> DataFrame:
-    cur = read_versioned(spark, sink, ["day", "facility_id"])
-    return cur.groupBy("day").agg(
+    days = site_day_state(stream, lateness).groupBy(F.window(F.window_time("w"), "1 day").alias("w"))
+    return days.agg(
         F.sum("e").cast("double").alias("electricity_kwh"),
         F.sum("g").cast("double").alias("gas_kwh"),
         F.sum("n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_facilities"),
-    )
+    ).select(F.to_date("w.start").alias("day"), "electricity_kwh", "gas_kwh", "n_rows", "n_facilities")
+
+
+def start_appending(closed: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every window of a streaming aggregate to the Parquet folder ``sink`` once, when it closes."""
+    writer = closed.writeStream.format("parquet").outputMode("append").option("path", sink).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def end_stream(spark: SparkSession, folder: str) -> None:
+    """Tell the streams over a landing area that no readings follow: their next run closes every open window.
+
+    ``folder``, a new folder of the landing area, gets one row dated in the year 9999 and otherwise empty. It
+    moves the watermark past all real days; its own window never closes, so it is never part of a result.
+    Readings that land later are dropped as late.
+    """
+    last = F.lit("9999-01-01 00:00:00").cast("timestamp")
+    columns = [(last if f.name == "reading_ts" else F.lit(None).cast(f.dataType)).alias(f.name) for f in schemas.ENERGY_READINGS]
+    spark.range(1).select(*columns).write.parquet(folder)
 
 
 def late_rows_state(stream: DataFrame) -> DataFrame:

@@ -22,7 +22,10 @@ WEATHER_KEYS = ["city", "weather_ts"]
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over Parquet files landing under ``path``."""
+    """A streaming DataFrame over Parquet files landing under ``path``.
+
+    A micro-batch takes all files that have landed, or at most ``max_files_per_trigger`` of them.
+    """
     ensure_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -58,7 +61,7 @@ def start_ingest(
 
 
 def ingest_readings(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, lateness: str = "60 days", max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, lateness: str = "60 days", max_files_per_trigger: int | None = None
 ) -> None:
     """Consume landed reading files into ``sink`` once per (meter_id, reading_ts), then stop."""
     stream = read_stream(spark, landing, schemas.ENERGY_READINGS, max_files_per_trigger)
@@ -66,7 +69,7 @@ def ingest_readings(
 
 
 def ingest_weather(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, lateness: str = "60 days", max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, lateness: str = "60 days", max_files_per_trigger: int | None = None
 ) -> None:
     """Consume landed weather files into ``sink`` once per (city, weather_ts), then stop."""
     stream = read_stream(spark, landing, schemas.WEATHER, max_files_per_trigger)

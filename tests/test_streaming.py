@@ -14,7 +14,7 @@ from carbonframe.streaming import ingest
 
 
 def _land(df, path):
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 def _split(spark, sf001):
@@ -44,8 +44,33 @@ def test_monthly_totals_stream_equals_batch(spark, sf001, scratch):
     landing, sink, ck = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ck"
     for i, part in enumerate([early, late]):
         _land(part, f"{landing}/b{i}")
-        stream = ingest.read_stream(spark, f"{landing}/*", schemas.ENERGY_READINGS, 1)
+        stream = ingest.read_stream(spark, f"{landing}/*", schemas.ENERGY_READINGS)
         agg.start_versioned(agg.monthly_energy_state(stream), sink, ck).awaitTermination()
     got = sorted((tuple(x) for x in agg.read_monthly_energy(spark, sink).collect()), key=repr)
     want = sorted((tuple(x) for x in measure.monthly_energy(r).collect()), key=repr)
     assert got == want
+
+
+def test_days_are_appended_once_when_they_close(spark, sf001, scratch):
+    r, early, late = _split(spark, sf001)
+    landing, sink, ck = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ck"
+
+    def run():
+        days = agg.daily_load(ingest.read_stream(spark, f"{landing}/*", schemas.ENERGY_READINGS))
+        agg.start_appending(days, sink, ck).awaitTermination()
+        return sorted(spark.read.parquet(sink).collect())
+
+    _land(early, f"{landing}/b0")
+    first = run()
+    newest = early.agg(F.max("reading_ts")).first()[0]
+    assert max(row.day for row in first) == (newest - dt.timedelta(days=61)).date()
+    _land(late, f"{landing}/b1")
+    second = run()
+    assert set(first) < set(second)
+    agg.end_stream(spark, f"{landing}/end")
+    last = run()
+    assert set(second) < set(last) and run() == last
+    batch = r.groupBy(F.to_date("reading_ts").alias("day")).agg(
+        F.sum(F.col("electricity_kwh").cast("decimal(28,9)")).cast("double"), F.sum(F.col("gas_kwh").cast("decimal(28,9)")).cast("double"), F.count("*"), F.count_distinct("facility_id")
+    )
+    assert [tuple(row) for row in last] == sorted(tuple(row) for row in batch.collect())
