@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Default reference time of the shipped data: one hour after the newest reading.
@@ -32,6 +32,18 @@ def as_date(value: dt.date | dt.datetime | str) -> dt.date:
     return value
 
 
+def within_days(rows: DataFrame, ts_col: str, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
+    """Rows from ``start`` to the end of day ``end``; None leaves that side open.
+
+    The bounds are literals on the bare column, so they reach the scan.
+    """
+    if start is not None:
+        rows = rows.where(F.col(ts_col) >= ts_lit(as_date(start).isoformat()))
+    if end is not None:
+        rows = rows.where(F.col(ts_col) < ts_lit((as_date(end) + dt.timedelta(days=1)).isoformat()))
+    return rows
+
+
 def month_start(ts: Column) -> Column:
     """First day of the UTC calendar month of a timestamp or date."""
     return F.trunc(F.to_date(ts), "month")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.functions.calendar import month_start, period_start
+from carbonframe.functions.calendar import month_start, period_start, within_days
 from carbonframe.functions.numeric import micro, degrees, from_micro, from_nano, mean_1dp, nano, round_half_up, tonnes
 from carbonframe.operators.pricing import facility_days, priced_sums
 from carbonframe.operators.windows import day_prefix, window_totals
@@ -20,15 +22,18 @@ def list_facilities(facilities: DataFrame) -> DataFrame:
     ).orderBy("facility_id")
 
 
-def monthly_energy(readings: DataFrame, facility: str | None = None) -> DataFrame:
+def monthly_energy(
+    readings: DataFrame, facility: str | None = None, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
     """Electricity and gas per facility and UTC month, 1 dp; months without rows are absent.
 
-    Sums include repeated and negative rows and skip NULLs (NULL when all are
+    With ``start`` or ``end``, both inclusive, only those days are read, so the first and last month may be
+    partial. Sums include repeated and negative rows and skip NULLs (NULL when all are
     NULL). Any facility_id in the feed counts, registered or not.
     """
     if facility is not None:
         readings = readings.where(F.col("facility_id") == facility)
-    sums = readings.groupBy("facility_id", month_start(F.col("reading_ts")).alias("month")).agg(
+    sums = within_days(readings, "reading_ts", start, end).groupBy("facility_id", month_start(F.col("reading_ts")).alias("month")).agg(
         from_nano(F.sum(nano("electricity_kwh"))).alias("e"),
         from_nano(F.sum(nano("gas_kwh"))).alias("g"),
         F.count(F.lit(1)).alias("n_readings"),
@@ -88,16 +93,23 @@ def city_monthly_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def monthly_weather(weather: DataFrame, facilities: DataFrame, facility: str | None = None) -> DataFrame:
+def monthly_weather(
+    weather: DataFrame,
+    facilities: DataFrame,
+    facility: str | None = None,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+) -> DataFrame:
     """Monthly weather of each facility's city, per facility and month.
 
+    With ``start`` or ``end``, both inclusive, only those days are read.
     Weather is aggregated per city first and only then joined to facilities,
     so hourly rows are never multiplied by the number of sites in a city.
     """
     sites = facilities.where(F.col("city").isNotNull()).select("facility_id", "city")
     if facility is not None:
         sites = sites.where(F.col("facility_id") == facility)
-    m = city_month_weather(weather).drop("n_hours")
+    m = city_month_weather(within_days(weather, "weather_ts", start, end)).drop("n_hours")
     return sites.join(m, "city").select(
         "facility_id",
         "month",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from carbonframe.functions.calendar import DEFAULT_AS_OF, hours_between, month_index, month_start, ts_lit
 from carbonframe.functions.numeric import exact_tonnes, from_nano, nano, round_half_up, tonnes
 from carbonframe.operators.pricing import facility_days, priced_sums
+from carbonframe.operators.ranking import with_rank
 
 
 def latest_reading(readings: DataFrame) -> DataFrame:
@@ -290,7 +291,7 @@ def leaderboard_detail(
     max_lag_hours: float = 48,
     progress: DataFrame | None = None,
 ) -> DataFrame:
-    """Leaderboard rows with the unrounded progress columns kept."""
+    """Leaderboard rows without ranks, with the unrounded progress columns kept."""
     if progress is None:
         progress = progress_detail(readings, facilities, emission_factors, targets)
     seen = latest_reading(readings).select("facility_id", "first_ts", "last_ts")
@@ -303,13 +304,14 @@ def leaderboard_detail(
         .when(F.col("last_ts") - F.col("first_ts") < F.make_dt_interval(F.lit(365)), F.lit("short_history"))
         .when(gap.isNull() | on_track.isNull(), F.lit("no_verdict"))
     )
-    j = j.select("*", gap.alias("gap_pp"), on_track.alias("on_track"), reason.alias("unranked_reason"))
-    # One row per site: the ranking sorts only the portfolio's sites.
-    order = Window.orderBy(F.col("_ranked").desc(), F.col("gap_pp").desc(), F.col("facility_id").asc())
-    j = j.withColumn("_ranked", F.col("unranked_reason").isNull())
-    return j.withColumn(
-        "rank", F.when(F.col("_ranked"), F.row_number().over(order)).cast("int")
-    ).drop("_ranked")
+    return j.select("*", gap.alias("gap_pp"), on_track.alias("on_track"), reason.alias("unranked_reason"))
+
+
+def rank_sites(board: DataFrame) -> DataFrame:
+    """``leaderboard_detail`` rows with ``rank``: 1 for the site furthest behind, NULL for unranked ones."""
+    last = F.col("unranked_reason").isNotNull()
+    ranked = with_rank(board, [last.asc(), F.col("gap_pp").desc(), F.col("facility_id").asc()])
+    return ranked.withColumn("rank", F.when(~last, F.col("rank")))
 
 
 def target_leaderboard(
@@ -321,7 +323,7 @@ def target_leaderboard(
     max_lag_hours: float = 48,
 ) -> DataFrame:
     """Sites ranked by gap to their target path, worst first; data gaps unranked."""
-    d = leaderboard_detail(readings, facilities, emission_factors, targets, as_of, max_lag_hours)
+    d = rank_sites(leaderboard_detail(readings, facilities, emission_factors, targets, as_of, max_lag_hours))
     return d.select(
         "facility_id",
         F.round("_achieved", 1).alias("pct_reduction_so_far"),
@@ -337,7 +339,7 @@ def worst_offenders(leaderboard: DataFrame, k: int = 2) -> DataFrame:
     """The k ranked sites furthest behind; unranked sites never appear."""
     worst = [F.col("gap_pp").desc(), F.col("facility_id").asc()]
     few = leaderboard.where(F.col("unranked_reason").isNull()).orderBy(*worst).limit(k)
-    # Only these k rows are numbered; the leaderboard's own rank isn't computed.
+    # Only these k rows are numbered.
     return few.select("facility_id", F.row_number().over(Window.orderBy(*worst)).alias("rank"), "gap_pp", "on_track").orderBy("rank")
 
 
@@ -390,13 +392,13 @@ def energy_intensity_ranking(readings: DataFrame, facilities: DataFrame, days: i
     j = sites.join(sums, "facility_id")
     total = F.coalesce(F.col("e"), F.lit(0)) + F.coalesce(F.col("g"), F.lit(0))
     j = j.withColumn("_kps", total / F.col("floor_area_sqm"))
-    order = Window.partitionBy("type").orderBy(F.col("_kps").desc(), F.col("facility_id").asc())
-    return j.select(
+    ranked = with_rank(j, [F.col("_kps").desc(), F.col("facility_id").asc()], "rank_in_type", by="type")
+    return ranked.select(
         "facility_id",
         "type",
         "floor_area_sqm",
         round_half_up(F.col("_kps"), 2).alias("kwh_per_sqm"),
-        F.row_number().over(order).cast("int").alias("rank_in_type"),
+        "rank_in_type",
     )
 
 

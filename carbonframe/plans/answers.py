@@ -25,7 +25,7 @@ def emissions_question_answer(tables: Tables, as_of: dt.datetime = DEFAULT_AS_OF
     unknown label gives unknown_period; their later columns stay NULL.
     """
     t = tables
-    sites = resolve_facility(t.lookup_requests, t.facilities).select(
+    sites = resolve_facility(t.lookup_requests, t.facilities, candidates=False).select(
         "request_id", "facility_id", F.col("status").alias("resolve_status")
     )
     periods = resolve_period(t.lookup_requests, as_of).select(

@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,9 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = No
         df = reader.parquet(path)
         df.schema  # resolves the file listing
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -48,12 +50,27 @@ def hour_floor(value: dt.datetime) -> dt.datetime:
 
 
 def stored_cursor(spark: SparkSession, store: str, ts_col: str) -> dt.datetime | None:
-    """Newest stored timestamp, or None for an empty or missing store (one value)."""
+    """Newest stored timestamp, or None for an empty or missing store (one value).
+
+    Each call notes its answer under ``<store>/_cursor``, with the write time of the newest file it has seen.
+    The next call reads only files written since then, not the whole store. Losing the notes costs a full scan.
+    """
     df = _read_or_none(spark, store)
     if df is None:
         return None
-    row = df.agg(F.max(ts_col).alias("c")).first()
-    return None if row is None else row["c"]
+    written = F.col("_metadata.file_modification_time")
+    notes = _read_or_none(spark, f"{store}/_cursor")
+    noted = None if notes is None else notes.agg(F.max("cursor").alias("cursor"), F.max("written").alias("written")).first()
+    if noted is not None and noted["written"] is not None:
+        df = df.where(written >= F.timestamp_micros(F.lit(noted["written"])))
+    found = df.agg(F.max(ts_col).alias("cursor"), F.unix_micros(F.max(written)).alias("written")).first()
+    if found["cursor"] is None:
+        return None if noted is None else noted["cursor"]
+    cursor = max(row["cursor"] for row in (noted, found) if row is not None and row["cursor"] is not None)
+    if noted is None or noted["written"] != found["written"]:
+        note = spark.range(1).select(ts_lit(cursor).alias("cursor"), F.lit(found["written"]).alias("written"))
+        note.write.mode("append").parquet(f"{store}/_cursor")
+    return cursor
 
 
 def rows_after_cursor(
@@ -110,15 +127,14 @@ def _append_from(
 ) -> dt.datetime | None:
     """Append rows after a known cursor; return the new cursor.
 
-    The new cursor is the newest appended timestamp, found with the same
-    pushed-down filter as the append, so the store itself is not re-read.
+    The new cursor is the newest appended timestamp, observed during the
+    write, so neither the store nor the input is read for it.
     """
-    batch = rows_after_cursor(incoming, cursor, as_of, ts_col)
-    newest = batch.agg(F.max(ts_col).alias("m")).first()["m"]
-    if newest is None:
-        return cursor
+    seen = Observation()
+    batch = rows_after_cursor(incoming, cursor, as_of, ts_col).observe(seen, F.unix_micros(F.max(ts_col)).alias("newest"))
     batch.write.mode("append").parquet(store)
-    return newest
+    newest = seen.get.get("newest")
+    return cursor if newest is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=newest)
 
 
 def feed_append(

@@ -284,3 +284,15 @@ def test_fine_readings_are_summed_before_rounding(spark):
     for parts in (1, 7):
         got = measure.monthly_energy(r.repartition(parts)).first()
         assert got["electricity_kwh"] == 0.4 and got["gas_kwh"] == 0.4
+
+
+def test_monthly_series_between_two_dates(spark):
+    """Edge months hold only the days inside the window."""
+    hours = "explode(sequence(timestamp'2025-01-30', timestamp'2025-03-02 23:00:00', interval 1 hour))"
+    readings = spark.sql(f"select 'a' facility_id, {hours} reading_ts, 1d electricity_kwh, 2d gas_kwh")
+    got = measure.monthly_energy(readings, start="2025-01-31", end="2025-03-01").orderBy("month")
+    assert [row["electricity_kwh"] for row in got.collect()] == [24.0, 28 * 24.0, 24.0]
+    weather = spark.sql(f"select 'x' city, {hours} weather_ts, 10d temp_c, 8d heating_degree_hours, 0d cooling_degree_hours")
+    sites = spark.sql("select 'a' facility_id, 'x' city")
+    felt = measure.monthly_weather(weather, sites, start=dt.date(2025, 2, 28), end=dt.date(2025, 3, 1)).orderBy("month")
+    assert [row["heating_degree_hours"] for row in felt.collect()] == [192.0, 192.0]

@@ -119,3 +119,15 @@ def test_failed_merge_leaves_no_trace(spark, scratch, monkeypatch):
     plan = sinks._current(spark, f"{scratch}/store", spark.read.parquet(f"{scratch}/store/log"), [dt.date(2025, 1, 1)])
     assert plan.count() == 2
     assert re.search(r"PartitionFilters: \[[^\]]*month", plan._jdf.queryExecution().toString())
+
+
+def test_cursor_reads_only_files_written_since_it_was_noted(spark, scratch):
+    store = f"{scratch}/store"
+    hours = spark.range(10).select((F.lit(dt.datetime(2025, 1, 1)) + F.make_dt_interval(hours=F.col("id"))).alias("reading_ts"))
+    sinks.append_new_readings(store, hours, dt.datetime(2025, 1, 1, 4))
+    assert sinks.stored_cursor(spark, store, "reading_ts") == dt.datetime(2025, 1, 1, 3)
+    assert sinks.stored_cursor(spark, store, "reading_ts") == dt.datetime(2025, 1, 1, 3)
+    assert spark.read.parquet(f"{store}/_cursor").count() == 1
+    sinks.append_new_readings(store, hours, dt.datetime(2025, 1, 1, 9))
+    assert sinks.stored_cursor(spark, store, "reading_ts") == dt.datetime(2025, 1, 1, 8)
+    assert spark.read.parquet(store).count() == 9
