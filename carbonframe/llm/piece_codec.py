@@ -179,7 +179,7 @@ def best_pieces(text: str, pieces: Pieces, neighbours: Neighbours | None = None)
             end += 1
             if found[0] >= 0 and base + found[1] > scores[end] and (neighbours is None or scores[end] == NEVER and neighbours[left, piece]):
                 scores[end], sizes[end], ids[end] = base + found[1], stop - at, found[0]
-        if get(text[at], ABSENT)[0] < 0 and base + unknown > scores[here + 1]:
+        if base + unknown > scores[here + 1] and get(text[at], ABSENT)[0] < 0:
             scores[here + 1], sizes[here + 1], ids[here + 1] = base + unknown, 1, -1
     return final + _trace(n - done, sizes, ids, text[done:], pieces.byte_ids)
 
