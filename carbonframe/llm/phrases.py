@@ -93,11 +93,14 @@ def word_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Words]]
 
 
 def phrase_keys(lang: str, words: Words, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``longest``, where phrases start and their hashes."""
+    """For each length up to ``longest``, where phrases start and their hashes.
+
+    The language is hashed with another seed than words, or "und" in German would equal "de" in texts marked "und".
+    """
     hashes = np.array([0 if word == BREAK else xxhash.xxh3_64_intdigest(word) | 1 for word in words.listed], np.uint64)
     codes = np.append(hashes[words.number], np.zeros(longest, np.uint64))
     start = np.flatnonzero(codes)
-    key = mix(codes[start] + np.uint64(xxhash.xxh3_64_intdigest(lang.encode())))
+    key = mix(codes[start] + np.uint64(xxhash.xxh3_64_intdigest(lang.encode(), seed=1)))
     found = [(start, key)]
     for length in range(1, longest):
         following = codes[start + length]

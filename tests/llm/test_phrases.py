@@ -69,6 +69,12 @@ def test_many_passes_give_the_same(spark, rows, small):
     assert sorted(map(tuple, phrases.mine_phrases(docs, least=6).collect())) == plain(rows, 6, 3, 2000)
 
 
+def test_words_that_are_named_like_languages(spark):
+    made = [("de", "brot und salz und brot"), (None, "de novo de novo"), ("en", "es la es"), ("es", "en casa en casa")] * 12
+    docs = spark.createDataFrame(made, "lang string, text string").coalesce(1)
+    assert sorted(map(tuple, phrases.mine_phrases(docs).collect())) == plain(made, 10, 3, 2000)
+
+
 def test_scores_beyond_64_bits(spark):
     big = 3 * 10**12
     counts = spark.createDataFrame([("en", "a", big + 1), ("en", "b", big + 7), ("en", "a b", big)], "lang string, phrase string, n long")
