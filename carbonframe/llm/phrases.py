@@ -38,6 +38,8 @@ WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 PIECE, PART = 1 << 22, 1 << 23
 #: Buckets that are broadcast at once (8 bytes each).
 KEYS = 1 << 22
+#: Bits that tell quickly which hashes can't be in any of these buckets.
+SIEVE = 1 << 26
 #: Phrases in a trie, about, and bytes of tries that are broadcast at once.
 TRIE_PHRASES, TRIE_BYTES = 400_000, 1 << 26
 
@@ -45,7 +47,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Words in a row: their numbers in ``listed`` (equal words may have several), and where each starts."""
+    """Words in a row: their numbers in ``listed``, and where each starts in ``text``, which has one space behind each."""
 
     number: np.ndarray
     listed: list[bytes]
@@ -55,16 +57,22 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, text: bytes) -> Words:
         """The words of ``text``, which spaces and tabs part."""
-        codes = np.frombuffer(text, np.uint8)
-        inside = (codes != 32) & (codes != 9)
-        start = np.append(np.flatnonzero(inside & ~np.append(False, inside[:-1])), len(text)).astype(np.int32)
+        text = text.replace(b"\t", b" ").strip(b" ")
+        while b"  " in text:
+            text = text.replace(b"  ", b" ")
+        text += b" " if text else b""
+        start = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + 1).astype(np.int32)
         # Arrow numbers the words with the spaces behind them, so that they need not be cut out one by one.
         words = pa.Array.from_buffers(pa.binary(), len(start) - 1, [None, pa.py_buffer(start), pa.py_buffer(text)]).dictionary_encode()
-        return cls(words.indices.to_numpy(), [word.rstrip(b" \t") for word in words.dictionary.to_pylist()], text, start)
+        return cls(words.indices.to_numpy(), [word[:-1] for word in words.dictionary.to_pylist()], text, start)
 
-    def phrase(self, at: int, length: int) -> bytes:
-        """``length`` words from the one numbered ``at``, with single spaces."""
-        return b" ".join(self.text[self.start[at] : self.start[at + length]].split())
+    def phrases(self, at: np.ndarray, length: int) -> pa.Array:
+        """For each word numbered in ``at``, the phrase of ``length`` words from there."""
+        begin = self.start[at].astype(np.int64)
+        size = self.start[at + length] - 1 - begin
+        ends = np.append(0, np.cumsum(size))
+        letters = np.frombuffer(self.text, np.uint8)[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+        return pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(letters)])
 
 
 def word_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -151,21 +159,26 @@ def list_candidates(texts: DataFrame, buckets: DataFrame, parts: int, longest: i
     folder = work_dir(spark, "candidates")
 
     def list_those_of(places: list[np.ndarray]) -> None:
-        known = spark.sparkContext.broadcast(np.sort(np.concatenate(places)))
+        sought = np.sort(np.concatenate(places))
+        marks = np.zeros(SIEVE, bool)
+        marks[sought & np.uint64(SIEVE - 1)] = True
+        known = spark.sparkContext.broadcast((sought, np.packbits(marks, bitorder="little")))
 
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            listed = np.zeros(0, np.uint64)
+            sought, sieve = known.value
+            # Most phrases were listed before: each slot of ``latest`` has the last one with that remainder.
+            listed, latest = np.zeros(0, np.uint64), np.zeros(KEYS // 2, np.uint64)
             for lang, words in word_lists(batches):
-                phrases = []
                 for length, (start, keys) in enumerate(phrase_keys(lang, words, longest), 1):
-                    new = np.unique(keys)
-                    new = new[_among(_buckets(new, parts), known.value)]
-                    new = new[~_among(new, listed)]
-                    met = _among(keys, new)
-                    at = np.unique(keys[met], return_index=True)[1]
-                    phrases += [words.phrase(i, length) for i in start[met][at].tolist()]
+                    bit = keys & np.uint64(SIEVE - 1)
+                    possible = sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+                    fresh = np.flatnonzero(possible & (latest[keys % np.uint64(len(latest))] != keys))
+                    new, at = np.unique(keys[fresh], return_index=True)
+                    missing = _among(_buckets(new, parts), sought) & ~_among(new, listed)
+                    new, at = new[missing], fresh[at[missing]]
+                    latest[new % np.uint64(len(latest))] = new
                     listed = np.sort(np.concatenate([listed[: KEYS // 4], new]))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary())], names=["lang", "phrase"])
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), words.phrases(start[at], length)], names=["lang", "phrase"])
 
         texts.mapInArrow(find, "lang string, phrase binary").write.mode("append").parquet(folder)
         known.unpersist()
