@@ -20,12 +20,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from carbonframe import schemas
 from carbonframe.functions.calendar import month_start
 from carbonframe.functions.numeric import exact_tonnes
 from carbonframe.operators.pricing import priced_sums
 from carbonframe.operators.quality import reading_dedup_latest
+from carbonframe.session import work_dir
 
 LOG = "month date, attempt string, version long"
 EMISSIONS = (
@@ -116,10 +118,15 @@ class MonthlyEmissionsStore:
 
 
 def refresh_by_arrival(store: MonthlyEmissionsStore, readings: DataFrame, facilities: DataFrame, emission_factors: DataFrame) -> DataFrame:
-    """Feed readings to the store in batches, one per UTC month of arrival, oldest first; returns its table."""
-    arrived = month_start(F.col("received_ts"))
-    for row in readings.select(arrived.alias("month")).distinct().orderBy("month").collect():
-        start = F.lit(row["month"]).cast("timestamp")
-        end = F.add_months(F.lit(row["month"]), 1).cast("timestamp")
-        store.refresh(readings.where((F.col("received_ts") >= start) & (F.col("received_ts") < end)), facilities, emission_factors)
+    """Feed readings to the store in batches, one per UTC month of arrival, oldest first; returns its table.
+
+    The readings are first written apart by month of arrival, so that each batch reads its own rows only.
+    """
+    arrivals, arrived = work_dir(store.spark, "arrivals"), month_start(F.col("received_ts"))
+    columns = schemas.ENERGY_READINGS.fieldNames()
+    dated = readings.where(F.col("received_ts").isNotNull()).select(*columns, arrived.alias("arrived"))
+    dated.write.partitionBy("arrived").parquet(arrivals)
+    landed = store.spark.read.schema(StructType([*schemas.ENERGY_READINGS, StructField("arrived", DateType())])).parquet(arrivals)
+    for row in landed.select("arrived").distinct().orderBy("arrived").collect():
+        store.refresh(landed.where(F.col("arrived") == F.lit(row["arrived"])), facilities, emission_factors)
     return store.emissions()
