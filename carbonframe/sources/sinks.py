@@ -19,7 +19,8 @@ from carbonframe.functions.calendar import month_start, ts_lit
 from carbonframe.operators.quality import reading_dedup_latest
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The stored table, or None for a missing or empty folder."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         df = reader.parquet(path)
@@ -55,11 +56,11 @@ def stored_cursor(spark: SparkSession, store: str, ts_col: str) -> dt.datetime |
     Each call notes its answer under ``<store>/_cursor``, with the write time of the newest file it has seen.
     The next call reads only files written since then, not the whole store. Losing the notes costs a full scan.
     """
-    df = _read_or_none(spark, store)
+    df = read_or_none(spark, store)
     if df is None:
         return None
     written = F.col("_metadata.file_modification_time")
-    notes = _read_or_none(spark, f"{store}/_cursor")
+    notes = read_or_none(spark, f"{store}/_cursor")
     noted = None if notes is None else notes.agg(F.max("cursor").alias("cursor"), F.max("written").alias("written")).first()
     if noted is not None and noted["written"] is not None:
         df = df.where(written >= F.timestamp_micros(F.lit(noted["written"])))
@@ -100,7 +101,7 @@ def append_new_readings(
     """
     spark = incoming.sparkSession
     if by:
-        existing = _read_or_none(spark, store)
+        existing = read_or_none(spark, store)
         upper = ts_lit(hour_floor(as_of))
         if existing is None:
             batch = incoming.where(F.col(ts_col) < upper)
@@ -204,7 +205,7 @@ def backfill_catch_up(
 
 
 def _merge_log(spark: SparkSession, store: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{store}/log")
+    return read_or_none(spark, f"{store}/log")
 
 
 def _current(spark: SparkSession, store: str, log: DataFrame, months: list[dt.date] | None = None) -> DataFrame:
